@@ -58,6 +58,9 @@ SELECT p.imb, mailpiece_id, cust_id, name,
   epoch_ms(delivery_sla_date) AS delivery_sla_date, s.scans
 FROM p LEFT JOIN s USING (imb)"""
 
+# Reference result of project_document.
+PROJECT_DOCUMENT_SQL = f"SELECT imb AS imb_key, * FROM ({DENORMALIZE_MAILPIECES_SQL})"
+
 # Reference result of collect_scan_history.
 COLLECT_SCAN_HISTORY_SQL = _HISTORY_SQL
 

@@ -34,10 +34,18 @@ _SEQ = "_commit_seq"
 class DocumentStore:
     """A folder holding one document per key, replaced whole on upsert."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] | str,
+        version_col: str | None = None,
+    ):
+        """``version_col``, when given, decides which copy of a key wins before commit order does."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = as_list(keys)
+        self.version_col = version_col
 
     # -------------------------------------------------------------- commits
 
@@ -108,7 +116,8 @@ class DocumentStore:
         for p in parts[1:]:
             union = union.unionByName(p)
         cols = [c for c in union.columns if c != _SEQ and c not in self.keys]
-        newest = F.max(F.struct(F.col(_SEQ), *[F.col(c) for c in cols])).alias("_doc")
+        rank = [F.col(self.version_col).alias("_version")] if self.version_col else []
+        newest = F.max(F.struct(*rank, F.col(_SEQ), *[F.col(c) for c in cols])).alias("_doc")
         folded = union.groupBy(*self.keys).agg(newest)
         return folded.select(*self.keys, *[F.col("_doc").getField(c).alias(c) for c in cols])
 

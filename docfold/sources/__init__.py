@@ -1,0 +1,30 @@
+"""Sources: whole and incremental table reads, JSON logs, ingestion and layouts."""
+
+from docfold.sources.ingest import ingest_tables, read_log, saved_mark
+from docfold.sources.jsonlog import (
+    encode_json_log,
+    parse_records,
+    read_log_stream,
+    split_records,
+    unusable_records,
+    usable_records,
+)
+from docfold.sources.layout import append_rows, write_clustered
+from docfold.sources.tables import incremental_scan, read_jdbc_increment, read_table
+
+__all__ = [
+    "append_rows",
+    "encode_json_log",
+    "incremental_scan",
+    "ingest_tables",
+    "parse_records",
+    "read_jdbc_increment",
+    "read_log",
+    "read_log_stream",
+    "read_table",
+    "saved_mark",
+    "split_records",
+    "unusable_records",
+    "usable_records",
+    "write_clustered",
+]
