@@ -48,13 +48,11 @@ def latest_value(value, order, ignore_nulls: bool = True) -> Column:
 
     With ``ignore_nulls`` the rows where the value is NULL are skipped, so a
     later NULL never clears an earlier value; the result is NULL only when every
-    row is NULL.
+    row is NULL. Rows without an order value never win.
     """
     v, o = as_col(value), as_col(order)
-    pair = F.struct(o.alias("o"), v.alias("v"))
-    if ignore_nulls:
-        pair = F.when(v.isNotNull(), pair)
-    return F.max(pair).getField("v")
+    keep = o.isNotNull() & v.isNotNull() if ignore_nulls else o.isNotNull()
+    return F.max(F.when(keep, F.struct(o.alias("o"), v.alias("v")))).getField("v")
 
 
 def latest_by_key(
@@ -111,7 +109,7 @@ def _chunked_fold(
     base_cols += [F.col(c) for c in dict.fromkeys([*latest, *latest_nonnull, *maxima])]
     if element is not None:
         base_cols.append(element.alias(_E))
-    base = _keys_present(df, keys).select(*base_cols)
+    base = _keys_present(df, keys).where(order.isNotNull()).select(*base_cols)
 
     def pair(c: str) -> Column:
         return F.struct(F.col(_O).alias("o"), F.col(c).alias("v"))
@@ -150,7 +148,8 @@ def collect_children(
 ) -> DataFrame:
     """Fold each key's child rows into one array in ``order_col`` order.
 
-    ``element`` is the value stored per child (a struct or its JSON text). With
+    ``element`` is the value stored per child (a struct or its JSON text); a
+    child without an order value has no place in the history. With
     ``dedup`` each order value gives one element; copies of a row collapse, and
     if copies ever differ the smallest element wins, the same way on every run.
     With ``dedup=False`` repeated rows stay repeated.

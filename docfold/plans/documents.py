@@ -17,6 +17,7 @@ from docfold.operators.quality import diff_collections, reconcile_counts as coun
 from docfold.operators.retention import DEFAULT_TTL_DAYS, is_live
 from docfold.operators.shape import business_key, find_documents, project_document as with_key_column
 from docfold.plans import mail
+from docfold.plans.logs import USABLE_PIECE_RECORDS_SQL, USABLE_SCAN_RECORDS_SQL
 from docfold.session import new_work_dir
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
@@ -86,6 +87,121 @@ SELECT status, count(*) AS pieces, count(*) / (SELECT count(*) FROM j) AS share
 DOCUMENT_IDS_SQL = "SELECT {'imb': imb} AS doc_id, imb FROM mail_documents"
 
 
+# DuckDB text of the landed tables in log form (times as epoch ms).
+_PIECES_MS_SQL = """SELECT mailpiece_id, cust_id, name, address_line_1, address_line_2, city, state, zip_code, imb,
+  epoch_ms(statement_gen_date) AS statement_gen_date, epoch_ms(print_sla_date) AS print_sla_date,
+  epoch_ms(delivery_sla_date) AS delivery_sla_date FROM mailpieces"""
+_SCANS_MS_SQL = """SELECT delivery_scan_id, imb, epoch_ms(scan_datetime) AS scan_datetime, scan_zipcode,
+  delivery_status, is_returned, is_forwarded, forwarded_address, epoch_ms(return_start_date) AS return_start_date,
+  epoch_ms(forward_start_date) AS forward_start_date FROM delivery_scans"""
+
+_LATEST = ", ".join(
+    f"arg_max({c}, mailpiece_id) FILTER (WHERE {c} IS NOT NULL AND mailpiece_id IS NOT NULL) AS {c}"
+    for c in mail.PIECE_COLS
+    if c not in (mail.KEY, mail.PIECE_ID)
+)
+_STORED_SCAN_TEXT = """list_transform(scans, lambda x: to_json({'delivery_scan_id': x.delivery_scan_id,
+  'scan_datetime': x.scan_datetime, 'scan_zipcode': x.scan_zipcode, 'delivery_status': x.delivery_status,
+  'is_returned': x.is_returned, 'is_forwarded': x.is_forwarded, 'forwarded_address': x.forwarded_address,
+  'return_start_date': x.return_start_date, 'forward_start_date': x.forward_start_date})::VARCHAR)"""
+
+
+def documents_sql(pieces_sql: str, scans_sql: str, as_days: bool) -> str:
+    """DuckDB text of the documents over parent and scan rows in log form."""
+    def day(c: str) -> str:
+        return f"DATE '1970-01-01' + CAST(floor({c} / 86400000) AS INTEGER)" if as_days else c
+
+    return f"""
+WITH p AS (SELECT imb, max(mailpiece_id) AS mailpiece_id, {_LATEST}
+           FROM ({pieces_sql}) WHERE imb IS NOT NULL GROUP BY imb),
+s AS (SELECT imb, list(to_json({{'delivery_scan_id': delivery_scan_id, 'scan_datetime': scan_datetime,
+        'scan_zipcode': scan_zipcode, 'delivery_status': delivery_status,
+        'is_returned': coalesce(is_returned = 1, false), 'is_forwarded': coalesce(is_forwarded = 1, false),
+        'forwarded_address': forwarded_address, 'return_start_date': return_start_date,
+        'forward_start_date': forward_start_date}})::VARCHAR ORDER BY delivery_scan_id) AS scans
+      FROM (SELECT DISTINCT {", ".join(mail.SCAN_COLS)} FROM ({scans_sql}))
+      WHERE imb IS NOT NULL AND delivery_scan_id IS NOT NULL
+      GROUP BY imb)
+SELECT p.imb, mailpiece_id, cust_id, name,
+  {{'address_line_1': address_line_1, 'address_line_2': address_line_2, 'city': city, 'state': state,
+    'zip_code': zip_code}} AS address,
+  {day("statement_gen_date")} AS statement_gen_date, {day("print_sla_date")} AS print_sla_date,
+  {day("delivery_sla_date")} AS delivery_sla_date, s.scans
+FROM p LEFT JOIN s USING (imb)"""
+
+
+def _all_sources_sql(landed: str, usable: str, id_col: str, cols) -> str:
+    """Landed rows and usable log records, one per id: landed first, then the lowest offset."""
+    names = ", ".join(cols)
+    return f"""SELECT {names} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {id_col} ORDER BY rk) AS rn FROM (
+    SELECT {names}, -1 AS rk FROM ({landed}) UNION ALL SELECT {names}, log_offset AS rk FROM ({usable})))
+WHERE rn = 1 AND {id_col} IS NOT NULL"""
+
+
+_LIVE = "(statement_gen_date IS NULL OR statement_gen_date + INTERVAL 90 DAY > TIMESTAMP '{as_of}')"
+_STORED_DOCS_SQL = f"""SELECT imb, mailpiece_id, cust_id, name, address, statement_gen_date, print_sla_date,
+  delivery_sla_date, {_STORED_SCAN_TEXT} AS scans FROM mail_documents"""
+_ALL_DOCS_SQL = documents_sql(
+    _all_sources_sql(_PIECES_MS_SQL, USABLE_PIECE_RECORDS_SQL, mail.PIECE_ID, mail.PIECE_COLS),
+    _all_sources_sql(_SCANS_MS_SQL, USABLE_SCAN_RECORDS_SQL, mail.SCAN_ID, mail.SCAN_COLS),
+    True,
+)
+
+# Reference result of find_document_by_imb without a filter.
+FIND_DOCUMENT_BY_IMB_SQL = _STORED_DOCS_SQL
+
+# Reference result of expire_documents at the default time.
+EXPIRE_DOCUMENTS_SQL = f"SELECT * FROM ({_STORED_DOCS_SQL}) WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"
+
+# Reference result of rebuild_document_collection at the default time.
+REBUILD_DOCUMENT_COLLECTION_SQL = (
+    f"SELECT * FROM ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}) "
+    f"WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"
+)
+
+# Reference result of upsert_documents.
+UPSERT_DOCUMENTS_SQL = f"""
+WITH fresh AS (SELECT * FROM ({_ALL_DOCS_SQL})
+               WHERE imb IN (SELECT imb FROM ({USABLE_PIECE_RECORDS_SQL}) WHERE imb IS NOT NULL))
+SELECT * FROM fresh
+UNION ALL SELECT * FROM ({_STORED_DOCS_SQL}) WHERE imb NOT IN (SELECT imb FROM fresh)"""
+
+# Reference result of sync_documents at the default time.
+SYNC_DOCUMENTS_SQL = f"""
+WITH fresh AS (SELECT * FROM ({_ALL_DOCS_SQL})),
+merged AS (SELECT * FROM fresh
+           UNION ALL SELECT * FROM ({_STORED_DOCS_SQL}) WHERE imb NOT IN (SELECT imb FROM fresh))
+SELECT * FROM merged WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"""
+
+# Reference result of reconcile_counts at the default time.
+RECONCILE_COUNTS_SQL = f"""
+WITH src AS (SELECT imb, arg_max(statement_gen_date, mailpiece_id) FILTER (WHERE statement_gen_date IS NOT NULL) AS d
+             FROM mailpieces WHERE imb IS NOT NULL GROUP BY imb),
+s AS (SELECT count(*) AS n FROM src
+      WHERE d IS NULL OR CAST(d AS DATE) + INTERVAL 90 DAY > TIMESTAMP '{mail.DEFAULT_AS_OF}'),
+t AS (SELECT count(*) AS n FROM mail_documents WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)})
+SELECT s.n AS source_count, t.n AS target_count, t.n - s.n AS difference FROM s, t"""
+
+# Reference result of diff_documents_vs_source, without the list of changed fields.
+DIFF_DOCUMENTS_VS_SOURCE_SQL = f"""
+WITH e AS ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}), a AS ({_STORED_DOCS_SQL})
+SELECT coalesce(e.imb, a.imb) AS imb,
+  CASE WHEN a.imb IS NULL THEN 'missing' WHEN e.imb IS NULL THEN 'extra' ELSE 'changed' END AS change
+FROM e FULL OUTER JOIN a ON e.imb = a.imb
+WHERE a.imb IS NULL OR e.imb IS NULL OR
+  (e.mailpiece_id, e.cust_id, e.name, e.address, e.statement_gen_date, e.print_sla_date, e.delivery_sla_date, e.scans)
+  IS DISTINCT FROM
+  (a.mailpiece_id, a.cust_id, a.name, a.address, a.statement_gen_date, a.print_sla_date, a.delivery_sla_date, a.scans)"""
+
+# Reference result of document_changelog.
+DOCUMENT_CHANGELOG_SQL = f"""
+WITH d AS ({DENORMALIZE_MAILPIECES_SQL})
+SELECT imb AS imb_key, to_json({{'imb': imb, 'mailpiece_id': mailpiece_id, 'cust_id': cust_id, 'name': name,
+  'address': address, 'statement_gen_date': statement_gen_date, 'print_sla_date': print_sla_date,
+  'delivery_sla_date': delivery_sla_date, 'scans': list_transform(scans, lambda x: json(x))}})::VARCHAR AS value FROM d"""
+
+
 def _as_of(as_of):
     return ntz_literal(as_of if as_of is not None else mail.DEFAULT_AS_OF)
 
@@ -109,9 +225,7 @@ def project_document(spark: SparkSession, root: str) -> DataFrame:
 
 def document_changelog_records(spark: SparkSession, root: str) -> DataFrame:
     """Each document as a keyed JSON record: ``imb_key`` and the whole document as ``value``."""
-    docs = denormalize_mailpieces(spark, root)
-    structured = docs.withColumn("scans", F.transform("scans", lambda t: F.parse_json(t)))
-    return to_changelog(structured, mail.KEY, mail.DOCUMENT_COLS)
+    return to_changelog(mail.with_structured_scans(denormalize_mailpieces(spark, root)), mail.KEY, mail.DOCUMENT_COLS)
 
 
 def document_changelog(spark: SparkSession, root: str) -> DataFrame:

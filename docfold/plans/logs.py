@@ -29,6 +29,124 @@ SCANS_IN_WINDOW_SQL = """
 SELECT DISTINCT * FROM delivery_scans
 WHERE scan_datetime >= TIMESTAMP '2026-11-01 00:00:00' AND scan_datetime < TIMESTAMP '2026-11-08 00:00:00'"""
 
+
+def _usable_sql(table: str, fields) -> str:
+    """DuckDB text selecting the usable records of a log, typed, with offset and publication time."""
+    kinds = {"bigint": ("UBIGINT", "BIGINT"), "int": ("UBIGINT", "BIGINT"), "string": ("VARCHAR",)}
+    checks = " AND ".join(
+        f"coalesce(json_type(record_value, '$.\"{n}\"'), 'NULL') IN ('NULL', "
+        + ", ".join(f"'{t}'" for t in kinds[k])
+        + ")"
+        for n, k in fields
+    )
+    values = ", ".join(
+        f"(record_value ->> '$.\"{n}\"')::{'VARCHAR' if k == 'string' else k.upper()} AS {n}" for n, k in fields
+    )
+    return (
+        f"SELECT log_offset, published_at, {values} FROM {table} "
+        f"WHERE json_valid(record_value) AND json_type(record_value) = 'OBJECT' AND {checks}"
+    )
+
+
+# DuckDB text of the usable, typed records of each log.
+USABLE_PIECE_RECORDS_SQL = _usable_sql("mailpiece_records", mail.PIECE_LOG_FIELDS)
+USABLE_SCAN_RECORDS_SQL = _usable_sql("scan_records", mail.SCAN_LOG_FIELDS)
+
+# Reference result of parse_mailpiece_records.
+PARSE_MAILPIECE_RECORDS_SQL = f"SELECT * EXCLUDE (published_at) FROM ({USABLE_PIECE_RECORDS_SQL})"
+
+# Reference result of parse_scan_records.
+PARSE_SCAN_RECORDS_SQL = f"SELECT * EXCLUDE (published_at) FROM ({USABLE_SCAN_RECORDS_SQL})"
+
+# Reference result of quarantine_malformed_records.
+QUARANTINE_MALFORMED_RECORDS_SQL = f"""
+SELECT 'mailpiece_records' AS topic, log_offset, record_value FROM mailpiece_records
+WHERE log_offset NOT IN (SELECT log_offset FROM ({USABLE_PIECE_RECORDS_SQL}))
+UNION ALL
+SELECT 'scan_records' AS topic, log_offset, record_value FROM scan_records
+WHERE log_offset NOT IN (SELECT log_offset FROM ({USABLE_SCAN_RECORDS_SQL}))"""
+
+# Reference result of dedupe_scan_records.
+DEDUPE_SCAN_RECORDS_SQL = f"""
+SELECT * EXCLUDE (published_at, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_scan_id ORDER BY log_offset) AS rn
+  FROM ({USABLE_SCAN_RECORDS_SQL}) WHERE delivery_scan_id IS NOT NULL) WHERE rn = 1"""
+
+# Reference result of assign_log_scan_ids with start 1.
+ASSIGN_LOG_SCAN_IDS_SQL = f"""
+SELECT log_offset, row_number() OVER (ORDER BY log_offset) AS row_id FROM ({USABLE_SCAN_RECORDS_SQL})"""
+
+# Reference result of mirror_mailpieces.
+MIRROR_MAILPIECES_SQL = f"""
+SELECT * EXCLUDE (log_offset, published_at, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY mailpiece_id ORDER BY log_offset DESC) AS rn
+  FROM ({USABLE_PIECE_RECORDS_SQL}) WHERE mailpiece_id IS NOT NULL) WHERE rn = 1"""
+
+# Reference result of mirror_delivery_scans.
+MIRROR_DELIVERY_SCANS_SQL = f"""
+SELECT * EXCLUDE (log_offset, published_at, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_scan_id ORDER BY log_offset DESC) AS rn
+  FROM ({USABLE_SCAN_RECORDS_SQL}) WHERE delivery_scan_id IS NOT NULL) WHERE rn = 1"""
+
+# Reference result of log_health_summary.
+LOG_HEALTH_SUMMARY_SQL = f"""
+SELECT 'mailpiece_records' AS topic, count(*) AS records,
+  count(*) - (SELECT count(*) FROM ({USABLE_PIECE_RECORDS_SQL})) AS unusable,
+  (SELECT count(DISTINCT mailpiece_id) FROM ({USABLE_PIECE_RECORDS_SQL})) AS distinct_ids,
+  (SELECT count(mailpiece_id) - count(DISTINCT mailpiece_id) FROM ({USABLE_PIECE_RECORDS_SQL})) AS redelivered,
+  min(published_at) AS first_published, max(published_at) AS last_published
+FROM mailpiece_records
+UNION ALL
+SELECT 'scan_records', count(*),
+  count(*) - (SELECT count(*) FROM ({USABLE_SCAN_RECORDS_SQL})),
+  (SELECT count(DISTINCT delivery_scan_id) FROM ({USABLE_SCAN_RECORDS_SQL})),
+  (SELECT count(delivery_scan_id) - count(DISTINCT delivery_scan_id) FROM ({USABLE_SCAN_RECORDS_SQL})),
+  min(published_at), max(published_at)
+FROM scan_records"""
+
+# Reference result of append_typed_scans.
+APPEND_TYPED_SCANS_SQL = f"""
+WITH first AS (
+  SELECT * FROM ({DEDUPE_SCAN_RECORDS_SQL})
+  WHERE delivery_scan_id NOT IN (SELECT delivery_scan_id FROM delivery_scans)
+    AND imb IS NOT NULL AND scan_datetime IS NOT NULL AND scan_zipcode IS NOT NULL
+    AND delivery_status IS NOT NULL AND is_returned IN (0, 1) AND is_forwarded IN (0, 1))
+SELECT * FROM delivery_scans
+UNION ALL
+SELECT delivery_scan_id, imb, make_timestamp(scan_datetime * 1000), scan_zipcode, delivery_status,
+  is_returned, is_forwarded, forwarded_address, make_timestamp(return_start_date * 1000),
+  make_timestamp(forward_start_date * 1000) FROM first"""
+
+# Reference result of write_scans_clustered: the same rows.
+WRITE_SCANS_CLUSTERED_SQL = "SELECT * FROM delivery_scans"
+
+# Reference result of ingest_poll from empty marks.
+INGEST_POLL_SQL = """
+SELECT 'mailpieces' AS source_table, mailpiece_id AS source_id,
+  to_json({'mailpiece_id': mailpiece_id, 'cust_id': cust_id, 'name': name, 'address_line_1': address_line_1,
+    'address_line_2': address_line_2, 'city': city, 'state': state, 'zip_code': zip_code, 'imb': imb,
+    'statement_gen_date': epoch_ms(statement_gen_date), 'print_sla_date': epoch_ms(print_sla_date),
+    'delivery_sla_date': epoch_ms(delivery_sla_date)})::VARCHAR AS record_value
+FROM (SELECT DISTINCT * FROM mailpieces)
+UNION ALL
+SELECT 'delivery_scans', delivery_scan_id,
+  to_json({'delivery_scan_id': delivery_scan_id, 'imb': imb, 'scan_datetime': epoch_ms(scan_datetime),
+    'scan_zipcode': scan_zipcode, 'delivery_status': delivery_status, 'is_returned': is_returned,
+    'is_forwarded': is_forwarded, 'forwarded_address': forwarded_address,
+    'return_start_date': epoch_ms(return_start_date), 'forward_start_date': epoch_ms(forward_start_date)})::VARCHAR
+FROM (SELECT DISTINCT * FROM delivery_scans)"""
+
+# Reference result of encode_scan_log.
+ENCODE_SCAN_LOG_SQL = """
+SELECT delivery_scan_id,
+  to_json({'delivery_scan_id': delivery_scan_id, 'imb': imb, 'scan_datetime': epoch_ms(scan_datetime),
+    'scan_zipcode': scan_zipcode, 'delivery_status': delivery_status, 'is_returned': is_returned,
+    'is_forwarded': is_forwarded, 'forwarded_address': forwarded_address,
+    'return_start_date': epoch_ms(return_start_date), 'forward_start_date': epoch_ms(forward_start_date)})::VARCHAR
+  AS record_value
+FROM delivery_scans"""
+
+
 # Reference result of incremental_scan_mailpieces with both bounds open.
 INCREMENTAL_SCAN_MAILPIECES_SQL = "SELECT * FROM mailpieces"
 

@@ -163,6 +163,19 @@ def scan_element_text(row: Column | None = None) -> Column:
     return jsontext.json_object(fields)
 
 
+# Struct form of one scan history element, as the target stores it.
+SCAN_ELEMENT_DDL = (
+    "delivery_scan_id bigint, scan_datetime bigint, scan_zipcode string, delivery_status string, "
+    "is_returned boolean, is_forwarded boolean, forwarded_address string, return_start_date bigint, "
+    "forward_start_date bigint"
+)
+
+
+def with_structured_scans(docs: DataFrame) -> DataFrame:
+    """Documents with each scan's JSON text parsed back into a struct, keeping field order."""
+    return docs.withColumn("scans", F.transform("scans", lambda t: F.from_json(t, SCAN_ELEMENT_DDL)))
+
+
 def stored_scans_as_text(docs: DataFrame) -> DataFrame:
     """A stored collection with each scan element given as its JSON text."""
     return docs.withColumn("scans", F.transform("scans", lambda x: scan_element_text(x)))

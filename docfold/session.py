@@ -30,7 +30,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "docfold", shuffle_partitions: int = 8, extra=None):
     """A session with the recommended settings; for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false"}
+    conf = {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
