@@ -84,12 +84,20 @@ def max_by_key(df: DataFrame, keys, cols: Sequence[str]) -> DataFrame:
     return _keys_present(df, keys).groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def _first_per_order(items: Column) -> Column:
-    """From items sorted by (order, element), keep the first of each order value."""
-    return F.filter(
-        items,
-        lambda x, i: (i == 0) | (x.getField(_O) != F.get(items, i - 1).getField(_O)),
+def first_per_order(items: Column, order_field: str = _O) -> Column:
+    """From items sorted by (order, element), keep the first item of each order value.
+
+    Each item is paired with its neighbour through ``zip_with`` on the reversed
+    array, so the work is linear and no lambda reads the outer array (which
+    would re-evaluate it once per element).
+    """
+    rev = F.reverse(items)
+    tagged = F.zip_with(
+        rev,
+        F.slice(rev, 2, F.greatest(F.size(rev), F.lit(1))),
+        lambda cur, nxt: F.when(nxt.isNull() | (nxt.getField(order_field) != cur.getField(order_field)), cur),
     )
+    return F.reverse(F.filter(tagged, lambda x: x.isNotNull()))
 
 
 def _chunked_fold(
@@ -122,7 +130,7 @@ def _chunked_fold(
         step1.append(F.array_sort(collect(F.struct(F.col(_O), F.col(_E)))).alias(_ITEMS))
     chunks = base.groupBy(*keys, _CHUNK).agg(*step1)
     if element is not None and dedup:
-        chunks = chunks.withColumn(_ITEMS, _first_per_order(F.col(_ITEMS)))
+        chunks = chunks.withColumn(_ITEMS, first_per_order(F.col(_ITEMS)))
 
     step2 = [F.max("_l_" + c).getField("v").alias(c) for c in latest]
     step2 += [F.max("_n_" + c).getField("v").alias(c) for c in latest_nonnull]

@@ -19,6 +19,7 @@ from docfold.operators.shape import business_key, find_documents, project_docume
 from docfold.plans import mail
 from docfold.plans.logs import USABLE_PIECE_RECORDS_SQL, USABLE_SCAN_RECORDS_SQL
 from docfold.session import new_work_dir
+from docfold.sources.tables import table_path
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
 
@@ -286,12 +287,20 @@ def document_ids(spark: SparkSession, root: str) -> DataFrame:
     return business_key(docs, [mail.KEY], "doc_id").select("doc_id", mail.KEY)
 
 
+def _store(spark: SparkSession, label: str) -> DocumentStore:
+    return DocumentStore(spark, new_work_dir(spark, label), mail.KEY)
+
+
+def _as_text(store: DocumentStore) -> DataFrame:
+    return mail.stored_scans_as_text(store.read()).select(*mail.DOCUMENT_COLS)
+
+
 def expire_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Rewrite the target without documents past their 90-day retention at ``as_of``."""
-    store = DocumentStore(spark, new_work_dir(spark, "documents"), mail.KEY)
-    store.write_snapshot(stored_documents(spark, root))
+    store = _store(spark, "documents")
+    store.adopt(table_path(root, mail.DOCUMENTS))
     store.compact(keep=is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
-    return store.read().select(*mail.DOCUMENT_COLS)
+    return _as_text(store)
 
 
 def rebuild_document_collection(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -299,17 +308,18 @@ def rebuild_document_collection(spark: SparkSession, root: str, as_of=None) -> D
 
     The collection goes to a new folder and becomes current only once complete.
     """
-    docs = mail.to_stored_form(denormalize_mailpieces(spark, root))
-    live = docs.where(is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
-    store = DocumentStore(spark, new_work_dir(spark, "documents"), mail.KEY)
-    store.write_snapshot(live)
-    return store.read().select(*mail.DOCUMENT_COLS)
+    parents = mail.pieces_in_log_form(mail.pieces(spark, root))
+    children = mail.scans_in_log_form(mail.scans(spark, root))
+    docs = mail.to_stored_form(mail.build_documents(parents, children, structured=True))
+    store = _store(spark, "documents")
+    store.write_snapshot(docs.where(is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of))))
+    return _as_text(store)
 
 
 def _rebuilt_from_all_sources(spark: SparkSession, root: str) -> DataFrame:
     parents = mail.all_piece_sources(spark, root)
     children = mail.all_scan_sources(spark, root)
-    return mail.to_stored_form(mail.build_documents(parents, children))
+    return mail.to_stored_form(mail.build_documents(parents, children, structured=True))
 
 
 def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +327,7 @@ def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Each changed barcode gets a document rebuilt from the landed tables and the
     usable log records together; it replaces the stored one whole. Others stay.
+    Only the changed documents are written; readers fold them over the target.
     """
     changed = (
         mail.usable_piece_records(spark, root)
@@ -325,10 +336,10 @@ def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     fresh = _rebuilt_from_all_sources(spark, root).join(changed, mail.KEY, "left_semi")
-    store = DocumentStore(spark, new_work_dir(spark, "documents"), mail.KEY)
-    store.write_snapshot(stored_documents(spark, root))
+    store = _store(spark, "documents")
+    store.adopt(table_path(root, mail.DOCUMENTS))
     store.upsert(fresh.select(*mail.DOCUMENT_COLS))
-    return store.read().select(*mail.DOCUMENT_COLS)
+    return _as_text(store)
 
 
 def sync_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -336,13 +347,13 @@ def sync_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
     Every barcode with a source parent gets a rebuilt document that replaces the
     stored one; stored documents of other barcodes stay (deletes are not carried).
+    The merge and the retention are one new snapshot of the collection.
     """
     fresh = _rebuilt_from_all_sources(spark, root)
-    store = DocumentStore(spark, new_work_dir(spark, "documents"), mail.KEY)
-    store.write_snapshot(stored_documents(spark, root))
-    store.upsert(fresh.select(*mail.DOCUMENT_COLS))
-    store.compact(keep=is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
-    return store.read().select(*mail.DOCUMENT_COLS)
+    store = _store(spark, "documents")
+    store.adopt(table_path(root, mail.DOCUMENTS))
+    store.merge(fresh.select(*mail.DOCUMENT_COLS), keep=is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
+    return _as_text(store)
 
 
 def diff_documents_vs_source(spark: SparkSession, root: str) -> DataFrame:

@@ -176,6 +176,15 @@ def with_structured_scans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("scans", F.transform("scans", lambda t: F.from_json(t, SCAN_ELEMENT_DDL)))
 
 
+def scan_element_struct() -> Column:
+    """One scan of log form as a stored sub-document; flags are true only for 1."""
+    fields = []
+    for name, kind in SCAN_ELEMENT:
+        value = F.coalesce(F.col(name) == 1, F.lit(False)) if kind == jsontext.BOOLEAN else F.col(name)
+        fields.append(value.alias(name))
+    return F.struct(*fields)
+
+
 def stored_scans_as_text(docs: DataFrame) -> DataFrame:
     """A stored collection with each scan element given as its JSON text."""
     return docs.withColumn("scans", F.transform("scans", lambda x: scan_element_text(x)))
@@ -190,9 +199,13 @@ def latest_pieces(parent_rows: DataFrame) -> DataFrame:
     return latest_by_key(parent_rows.select(*PIECE_COLS), KEY, PIECE_ID, cols)
 
 
-def scan_histories(scan_rows: DataFrame) -> DataFrame:
-    """``imb, scans``: each barcode's distinct scans as JSON texts in arrival order."""
-    return collect_children(scan_rows, KEY, SCAN_ID, scan_element_text(), "scans")
+def scan_histories(scan_rows: DataFrame, structured: bool = False) -> DataFrame:
+    """``imb, scans``: each barcode's distinct scans in arrival order.
+
+    Elements are JSON texts, or with ``structured`` the stored sub-documents.
+    """
+    element = scan_element_struct() if structured else scan_element_text()
+    return collect_children(scan_rows, KEY, SCAN_ID, element, "scans")
 
 
 def scan_summaries(scan_rows: DataFrame) -> DataFrame:
@@ -218,13 +231,14 @@ def scan_summaries(scan_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(parent_rows: DataFrame, scan_rows: DataFrame) -> DataFrame:
+def build_documents(parent_rows: DataFrame, scan_rows: DataFrame, structured: bool = False) -> DataFrame:
     """One document per barcode of the parents, in log form (times as epoch ms).
 
     Both inputs are in log form. Parents are compacted before the join and scans
-    folded before it, so the join is one row to one row on ``imb``.
+    folded before it, so the join is one row to one row on ``imb``. With
+    ``structured`` the scan history holds sub-documents instead of JSON texts.
     """
-    docs = denormalize(latest_pieces(parent_rows), scan_histories(scan_rows), KEY, "scans")
+    docs = denormalize(latest_pieces(parent_rows), scan_histories(scan_rows, structured), KEY, "scans")
     return docs.select(
         KEY,
         PIECE_ID,

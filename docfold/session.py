@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -68,7 +69,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def ensure_state_store(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, RECOMMENDED_CONF[key])
+    """Use the RocksDB state store, with changelog checkpoints, unless the session chose otherwise."""
+    for key in (
+        "spark.sql.streaming.stateStore.providerClass",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+    ):
+        if not spark.conf.get(key, None):
+            spark.conf.set(key, RECOMMENDED_CONF[key])

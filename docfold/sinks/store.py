@@ -78,6 +78,28 @@ class DocumentStore:
         df.write.parquet(folder)
         return self._publish(SNAPSHOT, folder)
 
+    def adopt(self, folder: str) -> int:
+        """Take an existing collection folder as the current snapshot, without copying it.
+
+        The folder is only ever read; later commits go to folders of their own.
+        """
+        return self._publish(SNAPSHOT, folder)
+
+    def merge(self, changes: DataFrame, keep=None) -> int:
+        """Write one new snapshot: the current documents replaced or added by ``changes``.
+
+        Documents whose key is in ``changes`` are replaced whole; ``keep``, when
+        given, then drops rows (retention). One pass over the collection.
+        """
+        current = self.read()
+        merged = changes
+        if current is not None:
+            untouched = current.join(changes.select(*self.keys), self.keys, "left_anti")
+            merged = untouched.unionByName(changes.select(*current.columns))
+        if keep is not None:
+            merged = merged.where(keep)
+        return self.write_snapshot(merged)
+
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> int | None:
         """Replace or insert the documents in ``changes`` by key; others stay as they are.
 

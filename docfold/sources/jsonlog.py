@@ -43,27 +43,59 @@ def _field_path(name: str) -> str:
     return "$." + name
 
 
-def record_checks(value, fields: Sequence[tuple[str, str]]) -> tuple[Column, dict[str, Column]]:
-    """(usable flag, typed field values) for a JSON text column."""
+_PARSED = "_parsed"
+
+
+def _with_parsed(records: DataFrame, value_col: str) -> DataFrame:
+    """Parse each record once into a VARIANT column that every check then reads."""
+    return records.withColumn(_PARSED, F.try_parse_json(F.col(value_col)))
+
+
+def _known_schema_pattern(fields: Sequence[tuple[str, str]]) -> str:
+    """A regex for the VARIANT schema text of an object holding only declared fields of allowed types."""
+    pairs = "|".join(
+        f"{name}: (?:{'|'.join((_JSON_NULL, *_ALLOWED[kind]))})" for name, kind in fields
+    )
+    return f"^OBJECT<(?:(?:{pairs})(?:, (?:{pairs}))*)?>$"
+
+
+def record_checks(value, fields: Sequence[tuple[str, str]], parsed=None) -> tuple[Column, dict[str, Column]]:
+    """(usable flag, typed field values) for a JSON text column and its parsed VARIANT.
+
+    Most records hold exactly the declared fields, so one pattern match on the
+    object's schema text accepts them; only the others (unknown fields, wrong
+    types, nested values) are checked field by field.
+    """
     text = as_col(value)
-    v = F.try_parse_json(text)
+    v = as_col(parsed) if parsed is not None else F.try_parse_json(text)
     trimmed = F.trim(text)
-    usable = (
-        v.isNotNull()
-        & trimmed.startswith(F.lit("{"))
-        & trimmed.endswith(F.lit("}"))
-        & F.schema_of_variant(v).startswith(F.lit("OBJECT"))
-    )
+    schema = F.schema_of_variant(v)
+    shape_ok = v.isNotNull() & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+    per_field = schema.startswith(F.lit("OBJECT"))
     values: dict[str, Column] = {}
     for name, kind in fields:
         path = _field_path(name)
         json_type = F.schema_of_variant(F.variant_get(v, path, "variant"))
         ok = json_type.isNull() | json_type.isin(_JSON_NULL, *_ALLOWED[kind])
-        usable = usable & F.coalesce(ok, F.lit(False))
+        per_field = per_field & F.coalesce(ok, F.lit(False))
         values[name] = F.try_variant_get(v, path, kind)
+    fast = schema.rlike(_known_schema_pattern(fields))
+    usable = shape_ok & F.when(fast, F.lit(True)).otherwise(per_field)
     return F.coalesce(usable, F.lit(False)), values
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input over the cluster's cores when it arrives in fewer partitions.
+
+    A small log file is a single row group and would be parsed by one task. A
+    large input already has many partitions and is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def parse_records(
     records: DataFrame,
     fields: Sequence[tuple[str, str]],
@@ -74,11 +106,15 @@ def parse_records(
 
     Field values are only meaningful on usable records.
     """
-    usable, values = record_checks(value_col, fields)
+    parsed = _with_parsed(spread(records), value_col)
+    usable, values = record_checks(value_col, fields, _PARSED)
     cols = [F.col(k) for k in keep] + [usable.alias(USABLE)] + [c.alias(n) for n, c in values.items()]
     if value_col not in keep:
         cols.append(F.col(value_col))
-    return records.select(*cols)
+    # The non-deterministic column keeps this projection in place: without it the
+    # optimizer pushes later filters below it and copies the parse into every
+    # predicate, parsing each record once per field instead of once.
+    return parsed.select(*cols, F.spark_partition_id().alias("_barrier")).drop("_barrier")
 
 
 def usable_records(
@@ -99,9 +135,9 @@ def unusable_records(
     keep: Sequence[str] = ("log_offset",),
 ) -> DataFrame:
     """The records that cannot be read under the declared fields, unchanged."""
-    usable, _ = record_checks(value_col, fields)
+    usable, _ = record_checks(value_col, fields, _PARSED)
     cols = list(dict.fromkeys([*keep, value_col]))
-    return records.where(~usable).select(*cols)
+    return _with_parsed(spread(records), value_col).where(~usable).select(*cols)
 
 
 def split_records(records: DataFrame, fields, value_col: str = "record_value", keep=("log_offset",)):
