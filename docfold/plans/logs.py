@@ -16,7 +16,8 @@ from docfold.sinks.store import DocumentStore
 from docfold.sources import jsonlog
 from docfold.sources.ingest import ingest_tables, read_log, saved_mark
 from docfold.sources.layout import append_rows, write_clustered
-from docfold.sources.tables import incremental_scan
+from docfold.sources.tables import incremental_scan, table_path
+from docfold.streaming import runner
 
 # Default window of scans_in_window: the first week of November 2026.
 DEFAULT_WINDOW = ("2026-11-01 00:00:00", "2026-11-08 00:00:00")
@@ -224,26 +225,62 @@ def _has_log(spark: SparkSession, log_dir: str) -> bool:
     return saved_mark(spark, log_dir) is not None
 
 
-def _mirror(spark: SparkSession, records: DataFrame, fields, id_col: str, label: str) -> DataFrame:
-    usable = jsonlog.usable_records(records, fields).where(F.col(id_col).isNotNull())
-    newest = usable.groupBy(id_col).agg(
-        F.max(F.struct(F.col("log_offset"), *[F.col(n) for n, _ in fields if n != id_col])).alias("_r")
+def _newest_per_id(records: DataFrame, fields, id_col: str) -> DataFrame:
+    """Per id, the whole record with the highest offset, keeping that offset."""
+    others = [n for n, _ in fields if n != id_col]
+    newest = records.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.max(F.struct(F.col("log_offset"), *[F.col(n) for n in others])).alias("_r")
     )
-    latest = newest.select(F.col(id_col), *[F.col("_r").getField(n).alias(n) for n, _ in fields if n != id_col],
-                           F.col("_r.log_offset").alias("log_offset"))
-    store = DocumentStore(spark, new_work_dir(spark, label), id_col, version_col="log_offset")
-    store.upsert(latest)
-    return store.read().select(*[n for n, _ in fields])
+    return newest.select(
+        F.col(id_col), *[F.col("_r").getField(n).alias(n) for n in others], F.col("_r.log_offset").alias("log_offset")
+    )
+
+
+def mirror_log(
+    spark: SparkSession,
+    log_path: str,
+    fields,
+    id_col: str,
+    work: str,
+    max_files_per_trigger: int | None = None,
+) -> DocumentStore:
+    """Keep a flat copy of a log, replaced record by record on its id, as a resumable stream.
+
+    Each micro-batch upserts the newest record per id into ``<work>/mirror``;
+    the store keeps, per id, the copy with the highest offset, so batches may
+    arrive in any order. Unusable records go to ``<work>/quarantine``. The
+    checkpoint in ``<work>/_checkpoints`` makes a restart resume after the last
+    processed file.
+    """
+    raw = jsonlog.read_log_stream(spark, log_path, max_files_per_trigger)
+    bad = jsonlog.unusable_records(raw, fields)
+    runner.run_to_end(bad, f"{work}/_checkpoints/quarantine", output_mode="append", path=f"{work}/quarantine")
+    store = DocumentStore(spark, f"{work}/mirror", id_col, version_col="log_offset")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.upsert(_newest_per_id(batch, fields, id_col), batch_id)
+
+    usable = jsonlog.usable_records(raw, fields)
+    runner.run_to_end(usable, f"{work}/_checkpoints/mirror", write, output_mode="append")
+    return store
+
+
+def _mirror(spark: SparkSession, root: str, log: str, fields, id_col: str, label: str) -> DataFrame:
+    store = mirror_log(spark, table_path(root, log), fields, id_col, new_work_dir(spark, label))
+    out = store.read()
+    if out is None:
+        return spark.createDataFrame([], ", ".join(f"{n} {k}" for n, k in fields))
+    return out.select(*[n for n, _ in fields])
 
 
 def mirror_mailpieces(spark: SparkSession, root: str) -> DataFrame:
     """A flat copy of the parent log by mailpiece_id; the highest offset wins whole."""
-    return _mirror(spark, mail.piece_log(spark, root), mail.PIECE_LOG_FIELDS, mail.PIECE_ID, "mirror-mailpieces")
+    return _mirror(spark, root, mail.PIECE_LOG, mail.PIECE_LOG_FIELDS, mail.PIECE_ID, "mirror-mailpieces")
 
 
 def mirror_delivery_scans(spark: SparkSession, root: str) -> DataFrame:
     """A flat copy of the scan log by delivery_scan_id; the highest offset wins whole."""
-    return _mirror(spark, mail.scan_log(spark, root), mail.SCAN_LOG_FIELDS, mail.SCAN_ID, "mirror-scans")
+    return _mirror(spark, root, mail.SCAN_LOG, mail.SCAN_LOG_FIELDS, mail.SCAN_ID, "mirror-scans")
 
 
 def head_scan_log(spark: SparkSession, root: str, n: int | None = 5) -> DataFrame:

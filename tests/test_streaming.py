@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 import oracle
-from docfold.plans import mail, streams
+from docfold.plans import logs, mail, streams
 
 
 def _split_log(src: str, dst_dir: str, parts: int, start: int, stop: int) -> None:
@@ -69,3 +69,17 @@ def test_watch_returns_changes_of_one_barcode(spark, sf001):
     assert 1 <= len(got) <= 3
     assert len({r["imb_key"] for r in got}) == 1
     assert all(r["value"].startswith('{"imb":') for r in got)
+
+
+def test_mirror_resumes_and_keeps_highest_offset(spark, sf001, tmp_dir):
+    root = os.path.join(tmp_dir, "tables")
+    scans_log = os.path.join(root, f"{mail.SCAN_LOG}.parquet")
+    # Later slices land first, so the newest copy of an id may arrive before an older one.
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", scans_log, 4, 2, 4)
+    work = os.path.join(tmp_dir, "mirror")
+    logs.mirror_log(spark, scans_log, mail.SCAN_LOG_FIELDS, mail.SCAN_ID, work, max_files_per_trigger=1)
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", scans_log, 4, 0, 2)
+    store = logs.mirror_log(spark, scans_log, mail.SCAN_LOG_FIELDS, mail.SCAN_ID, work, max_files_per_trigger=1)
+    got = store.read().select(*[n for n, _ in mail.SCAN_LOG_FIELDS])
+    missing, extra = oracle.diff(got, oracle.duck(sf001), logs.MIRROR_DELIVERY_SCANS_SQL)
+    assert not missing and not extra
