@@ -89,6 +89,7 @@ CASES = {
     "stream_orphan_scans": (streams.stream_orphan_scans, streams.STREAM_ORPHAN_SCANS_SQL),
     "stream_late_scan_arrivals": (streams.stream_late_scan_arrivals, streams.STREAM_LATE_SCAN_ARRIVALS_SQL),
     "stream_hourly_scan_volume": (streams.stream_hourly_scan_volume, streams.STREAM_HOURLY_SCAN_VOLUME_SQL),
+    "stream_sync_documents": (streams.stream_sync_documents, documents.SYNC_DOCUMENTS_SQL),
 }
 
 
