@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of order ranges that assign_ids numbers independently.
-DEFAULT_RANGES = 1024
+# Rows per order range that one window task numbers in assign_ids.
+DEFAULT_ROWS_PER_RANGE = 1_000_000
 
 
 def assign_ids(
@@ -14,22 +14,25 @@ def assign_ids(
     order_col: str,
     id_col: str = "row_id",
     start: int = 1,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Number rows consecutively by a numeric ``order_col``, like an identity column.
 
     The id is ``start`` plus the number of rows with a smaller order value, so ids
     have no gaps or repeats when the order values are distinct. The order span is
-    cut into at most ``ranges`` equal ranges; each range is numbered by its own
-    window task, and a running total over the per-range counts (at most
-    ``ranges`` rows, so its broadcast is bounded) shifts each range into place.
-    An unpartitioned window would run in a single task.
+    cut into equal ranges, by default one per ``rows_per_range`` rows; each range
+    is numbered by its own window task, and a running total over the per-range
+    counts shifts each range into place. That table has one row per range, a
+    bound fixed before it is broadcast. An unpartitioned window would run in a
+    single task.
     """
     o = F.col(order_col)
-    bounds = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi")).first()
+    bounds = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(o).alias("n")).first()
     if bounds is None or bounds["lo"] is None:
         return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    ranges = ranges or max(1, -(-int(bounds["n"]) // rows_per_range))
     width = max(1, -(-(hi - lo + 1) // ranges))
     bucketed = df.withColumn("_range", F.floor((o - F.lit(lo)) / F.lit(width)).cast("bigint"))
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
