@@ -254,14 +254,18 @@ def mirror_log(
     """
     raw = jsonlog.read_log_stream(spark, log_path, max_files_per_trigger)
     bad = jsonlog.unusable_records(raw, fields)
-    runner.run_to_end(bad, f"{work}/_checkpoints/quarantine", output_mode="append", path=f"{work}/quarantine")
     store = DocumentStore(spark, f"{work}/mirror", id_col, version_col="log_offset")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.upsert(_newest_per_id(batch, fields, id_col), batch_id)
 
     usable = jsonlog.usable_records(raw, fields)
-    runner.run_to_end(usable, f"{work}/_checkpoints/mirror", write, output_mode="append")
+    runner.await_all(
+        [
+            runner.start(bad, f"{work}/_checkpoints/quarantine", output_mode="append", path=f"{work}/quarantine"),
+            runner.start(usable, f"{work}/_checkpoints/mirror", write, output_mode="append"),
+        ]
+    )
     return store
 
 
