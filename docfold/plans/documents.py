@@ -23,7 +23,7 @@ from docfold.sources.tables import table_path
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
 
-# DuckDB text shared by the reference queries below: the two landed tables
+# DuckDB text shared by the result statements below: the two landed tables
 # compacted and folded the way the document job does it.
 _PIECES_LATEST_SQL = """
   SELECT imb, max(mailpiece_id) AS mailpiece_id,
@@ -50,7 +50,7 @@ _HISTORY_SQL = f"""
   SELECT imb, list({_SCAN_TEXT_SQL} ORDER BY delivery_scan_id) AS scans
   FROM (SELECT DISTINCT * FROM delivery_scans) WHERE imb IS NOT NULL GROUP BY imb"""
 
-# Reference result of denormalize_mailpieces, for DuckDB over the landed tables.
+# DuckDB statement of the result of denormalize_mailpieces, for DuckDB over the landed tables.
 DENORMALIZE_MAILPIECES_SQL = f"""
 WITH p AS ({_PIECES_LATEST_SQL}), s AS ({_HISTORY_SQL})
 SELECT p.imb, mailpiece_id, cust_id, name,
@@ -60,13 +60,13 @@ SELECT p.imb, mailpiece_id, cust_id, name,
   epoch_ms(delivery_sla_date) AS delivery_sla_date, s.scans
 FROM p LEFT JOIN s USING (imb)"""
 
-# Reference result of project_document.
+# DuckDB statement of the result of project_document.
 PROJECT_DOCUMENT_SQL = f"SELECT imb AS imb_key, * FROM ({DENORMALIZE_MAILPIECES_SQL})"
 
-# Reference result of collect_scan_history.
+# DuckDB statement of the result of collect_scan_history.
 COLLECT_SCAN_HISTORY_SQL = _HISTORY_SQL
 
-# Reference result of latest_status.
+# DuckDB statement of the result of latest_status.
 LATEST_STATUS_SQL = """
 WITH last AS (
   SELECT imb, arg_max(delivery_status, delivery_scan_id) AS latest_status,
@@ -75,7 +75,7 @@ WITH last AS (
 SELECT p.imb, latest_status, latest_scan_datetime
 FROM (SELECT DISTINCT imb FROM mailpieces WHERE imb IS NOT NULL) p LEFT JOIN last USING (imb)"""
 
-# Reference result of status_distribution.
+# DuckDB statement of the result of status_distribution.
 STATUS_DISTRIBUTION_SQL = """
 WITH last AS (
   SELECT imb, arg_max(delivery_status, delivery_scan_id) AS s
@@ -84,7 +84,7 @@ p AS (SELECT DISTINCT imb FROM mailpieces WHERE imb IS NOT NULL),
 j AS (SELECT coalesce(s, 'NO_SCANS') AS status FROM p LEFT JOIN last USING (imb))
 SELECT status, count(*) AS pieces, count(*) / (SELECT count(*) FROM j) AS share FROM j GROUP BY status"""
 
-# Reference result of document_ids.
+# DuckDB statement of the result of document_ids.
 DOCUMENT_IDS_SQL = "SELECT {'imb': imb} AS doc_id, imb FROM mail_documents"
 
 
@@ -149,33 +149,33 @@ _ALL_DOCS_SQL = documents_sql(
     True,
 )
 
-# Reference result of find_document_by_imb without a filter.
+# DuckDB statement of the result of find_document_by_imb without a filter.
 FIND_DOCUMENT_BY_IMB_SQL = _STORED_DOCS_SQL
 
-# Reference result of expire_documents at the default time.
+# DuckDB statement of the result of expire_documents at the default time.
 EXPIRE_DOCUMENTS_SQL = f"SELECT * FROM ({_STORED_DOCS_SQL}) WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"
 
-# Reference result of rebuild_document_collection at the default time.
+# DuckDB statement of the result of rebuild_document_collection at the default time.
 REBUILD_DOCUMENT_COLLECTION_SQL = (
     f"SELECT * FROM ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}) "
     f"WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"
 )
 
-# Reference result of upsert_documents.
+# DuckDB statement of the result of upsert_documents.
 UPSERT_DOCUMENTS_SQL = f"""
 WITH fresh AS (SELECT * FROM ({_ALL_DOCS_SQL})
                WHERE imb IN (SELECT imb FROM ({USABLE_PIECE_RECORDS_SQL}) WHERE imb IS NOT NULL))
 SELECT * FROM fresh
 UNION ALL SELECT * FROM ({_STORED_DOCS_SQL}) WHERE imb NOT IN (SELECT imb FROM fresh)"""
 
-# Reference result of sync_documents at the default time.
+# DuckDB statement of the result of sync_documents at the default time.
 SYNC_DOCUMENTS_SQL = f"""
 WITH fresh AS (SELECT * FROM ({_ALL_DOCS_SQL})),
 merged AS (SELECT * FROM fresh
            UNION ALL SELECT * FROM ({_STORED_DOCS_SQL}) WHERE imb NOT IN (SELECT imb FROM fresh))
 SELECT * FROM merged WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"""
 
-# Reference result of reconcile_counts at the default time.
+# DuckDB statement of the result of reconcile_counts at the default time.
 RECONCILE_COUNTS_SQL = f"""
 WITH src AS (SELECT imb, arg_max(statement_gen_date, mailpiece_id) FILTER (WHERE statement_gen_date IS NOT NULL) AS d
              FROM mailpieces WHERE imb IS NOT NULL GROUP BY imb),
@@ -184,18 +184,19 @@ s AS (SELECT count(*) AS n FROM src
 t AS (SELECT count(*) AS n FROM mail_documents WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)})
 SELECT s.n AS source_count, t.n AS target_count, t.n - s.n AS difference FROM s, t"""
 
-# Reference result of diff_documents_vs_source, without the list of changed fields.
+# DuckDB statement of the result of diff_documents_vs_source.
+_COMPARED = sorted(c for c in mail.DOCUMENT_COLS if c != mail.KEY)
 DIFF_DOCUMENTS_VS_SOURCE_SQL = f"""
-WITH e AS ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}), a AS ({_STORED_DOCS_SQL})
-SELECT coalesce(e.imb, a.imb) AS imb,
-  CASE WHEN a.imb IS NULL THEN 'missing' WHEN e.imb IS NULL THEN 'extra' ELSE 'changed' END AS change
-FROM e FULL OUTER JOIN a ON e.imb = a.imb
-WHERE a.imb IS NULL OR e.imb IS NULL OR
-  (e.mailpiece_id, e.cust_id, e.name, e.address, e.statement_gen_date, e.print_sla_date, e.delivery_sla_date, e.scans)
-  IS DISTINCT FROM
-  (a.mailpiece_id, a.cust_id, a.name, a.address, a.statement_gen_date, a.print_sla_date, a.delivery_sla_date, a.scans)"""
-
-# Reference result of document_changelog.
+WITH e AS ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}), a AS ({_STORED_DOCS_SQL}),
+j AS (SELECT coalesce(e.imb, a.imb) AS imb, e.imb IS NULL AS only_a, a.imb IS NULL AS only_e,
+        list_filter([{", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _COMPARED)}],
+                    lambda x: x IS NOT NULL) AS diffs
+      FROM e FULL OUTER JOIN a ON e.imb = a.imb)
+SELECT imb, CASE WHEN only_e THEN 'missing' WHEN only_a THEN 'extra' ELSE 'changed' END AS change,
+  CASE WHEN NOT only_e AND NOT only_a THEN diffs END AS changed_fields
+FROM j WHERE only_e OR only_a OR len(diffs) > 0"""
+
+# DuckDB statement of the result of document_changelog.
 DOCUMENT_CHANGELOG_SQL = f"""
 WITH d AS ({DENORMALIZE_MAILPIECES_SQL})
 SELECT imb AS imb_key, to_json({{'imb': imb, 'mailpiece_id': mailpiece_id, 'cust_id': cust_id, 'name': name,

@@ -22,10 +22,10 @@ from docfold.streaming import runner
 # Default window of scans_in_window: the first week of November 2026.
 DEFAULT_WINDOW = ("2026-11-01 00:00:00", "2026-11-08 00:00:00")
 
-# Reference result of head_scan_log with its documented default of 5 records.
+# DuckDB statement of the result of head_scan_log with its documented default of 5 records.
 HEAD_SCAN_LOG_SQL = "SELECT log_offset, record_value, published_at FROM scan_records ORDER BY log_offset LIMIT 5"
 
-# Reference result of scans_in_window over the default window.
+# DuckDB statement of the result of scans_in_window over the default window.
 SCANS_IN_WINDOW_SQL = """
 SELECT DISTINCT * FROM delivery_scans
 WHERE scan_datetime >= TIMESTAMP '2026-11-01 00:00:00' AND scan_datetime < TIMESTAMP '2026-11-08 00:00:00'"""
@@ -53,13 +53,13 @@ def _usable_sql(table: str, fields) -> str:
 USABLE_PIECE_RECORDS_SQL = _usable_sql("mailpiece_records", mail.PIECE_LOG_FIELDS)
 USABLE_SCAN_RECORDS_SQL = _usable_sql("scan_records", mail.SCAN_LOG_FIELDS)
 
-# Reference result of parse_mailpiece_records.
+# DuckDB statement of the result of parse_mailpiece_records.
 PARSE_MAILPIECE_RECORDS_SQL = f"SELECT * EXCLUDE (published_at) FROM ({USABLE_PIECE_RECORDS_SQL})"
 
-# Reference result of parse_scan_records.
+# DuckDB statement of the result of parse_scan_records.
 PARSE_SCAN_RECORDS_SQL = f"SELECT * EXCLUDE (published_at) FROM ({USABLE_SCAN_RECORDS_SQL})"
 
-# Reference result of quarantine_malformed_records.
+# DuckDB statement of the result of quarantine_malformed_records.
 QUARANTINE_MALFORMED_RECORDS_SQL = f"""
 SELECT 'mailpiece_records' AS topic, log_offset, record_value FROM mailpiece_records
 WHERE log_offset NOT IN (SELECT log_offset FROM ({USABLE_PIECE_RECORDS_SQL}))
@@ -67,29 +67,29 @@ UNION ALL
 SELECT 'scan_records' AS topic, log_offset, record_value FROM scan_records
 WHERE log_offset NOT IN (SELECT log_offset FROM ({USABLE_SCAN_RECORDS_SQL}))"""
 
-# Reference result of dedupe_scan_records.
+# DuckDB statement of the result of dedupe_scan_records.
 DEDUPE_SCAN_RECORDS_SQL = f"""
 SELECT * EXCLUDE (published_at, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY delivery_scan_id ORDER BY log_offset) AS rn
   FROM ({USABLE_SCAN_RECORDS_SQL}) WHERE delivery_scan_id IS NOT NULL) WHERE rn = 1"""
 
-# Reference result of assign_log_scan_ids with start 1.
+# DuckDB statement of the result of assign_log_scan_ids with start 1.
 ASSIGN_LOG_SCAN_IDS_SQL = f"""
 SELECT log_offset, row_number() OVER (ORDER BY log_offset) AS row_id FROM ({USABLE_SCAN_RECORDS_SQL})"""
 
-# Reference result of mirror_mailpieces.
+# DuckDB statement of the result of mirror_mailpieces.
 MIRROR_MAILPIECES_SQL = f"""
 SELECT * EXCLUDE (log_offset, published_at, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY mailpiece_id ORDER BY log_offset DESC) AS rn
   FROM ({USABLE_PIECE_RECORDS_SQL}) WHERE mailpiece_id IS NOT NULL) WHERE rn = 1"""
 
-# Reference result of mirror_delivery_scans.
+# DuckDB statement of the result of mirror_delivery_scans.
 MIRROR_DELIVERY_SCANS_SQL = f"""
 SELECT * EXCLUDE (log_offset, published_at, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY delivery_scan_id ORDER BY log_offset DESC) AS rn
   FROM ({USABLE_SCAN_RECORDS_SQL}) WHERE delivery_scan_id IS NOT NULL) WHERE rn = 1"""
 
-# Reference result of log_health_summary.
+# DuckDB statement of the result of log_health_summary.
 LOG_HEALTH_SUMMARY_SQL = f"""
 SELECT 'mailpiece_records' AS topic, count(*) AS records,
   count(*) - (SELECT count(*) FROM ({USABLE_PIECE_RECORDS_SQL})) AS unusable,
@@ -105,7 +105,7 @@ SELECT 'scan_records', count(*),
   min(published_at), max(published_at)
 FROM scan_records"""
 
-# Reference result of append_typed_scans.
+# DuckDB statement of the result of append_typed_scans.
 APPEND_TYPED_SCANS_SQL = f"""
 WITH first AS (
   SELECT * FROM ({DEDUPE_SCAN_RECORDS_SQL})
@@ -118,10 +118,10 @@ SELECT delivery_scan_id, imb, make_timestamp(scan_datetime * 1000), scan_zipcode
   is_returned, is_forwarded, forwarded_address, make_timestamp(return_start_date * 1000),
   make_timestamp(forward_start_date * 1000) FROM first"""
 
-# Reference result of write_scans_clustered: the same rows.
+# DuckDB statement of the result of write_scans_clustered: the same rows.
 WRITE_SCANS_CLUSTERED_SQL = "SELECT * FROM delivery_scans"
 
-# Reference result of ingest_poll from empty marks.
+# DuckDB statement of the result of ingest_poll from empty marks.
 INGEST_POLL_SQL = """
 SELECT 'mailpieces' AS source_table, mailpiece_id AS source_id,
   to_json({'mailpiece_id': mailpiece_id, 'cust_id': cust_id, 'name': name, 'address_line_1': address_line_1,
@@ -137,7 +137,7 @@ SELECT 'delivery_scans', delivery_scan_id,
     'return_start_date': epoch_ms(return_start_date), 'forward_start_date': epoch_ms(forward_start_date)})::VARCHAR
 FROM (SELECT DISTINCT * FROM delivery_scans)"""
 
-# Reference result of encode_scan_log.
+# DuckDB statement of the result of encode_scan_log.
 ENCODE_SCAN_LOG_SQL = """
 SELECT delivery_scan_id,
   to_json({'delivery_scan_id': delivery_scan_id, 'imb': imb, 'scan_datetime': epoch_ms(scan_datetime),
@@ -148,10 +148,10 @@ SELECT delivery_scan_id,
 FROM delivery_scans"""
 
 
-# Reference result of incremental_scan_mailpieces with both bounds open.
+# DuckDB statement of the result of incremental_scan_mailpieces with both bounds open.
 INCREMENTAL_SCAN_MAILPIECES_SQL = "SELECT * FROM mailpieces"
 
-# Reference result of incremental_scan_delivery_scans with both bounds open.
+# DuckDB statement of the result of incremental_scan_delivery_scans with both bounds open.
 INCREMENTAL_SCAN_DELIVERY_SCANS_SQL = "SELECT * FROM delivery_scans"
 
 

@@ -37,17 +37,17 @@ PIECE_MAX_LEN = {
     mail.KEY: 31,
 }
 
-# Reference result of find_duplicate_imbs.
+# DuckDB statement of the result of find_duplicate_imbs.
 FIND_DUPLICATE_IMBS_SQL = """
 SELECT imb, count(DISTINCT mailpiece_id) AS ids, count(*) AS rows,
   min(mailpiece_id) AS first_id, max(mailpiece_id) AS last_id
 FROM mailpieces WHERE imb IS NOT NULL GROUP BY imb HAVING count(DISTINCT mailpiece_id) > 1"""
 
-# Reference result of find_duplicate_scan_ids.
+# DuckDB statement of the result of find_duplicate_scan_ids.
 FIND_DUPLICATE_SCAN_IDS_SQL = """
 SELECT delivery_scan_id, count(*) AS copies FROM delivery_scans GROUP BY delivery_scan_id HAVING count(*) > 1"""
 
-# Reference result of check_mailpiece_constraints.
+# DuckDB statement of the result of check_mailpiece_constraints.
 CHECK_MAILPIECE_CONSTRAINTS_SQL = """
 SELECT DISTINCT mailpiece_id, rule FROM (
   SELECT mailpiece_id, unnest([
@@ -70,7 +70,7 @@ SELECT DISTINCT mailpiece_id, rule FROM (
     CASE WHEN length(imb) > 31 THEN 'max_len:imb' END]) AS rule
   FROM mailpieces) WHERE rule IS NOT NULL"""
 
-# Reference result of check_scan_constraints.
+# DuckDB statement of the result of check_scan_constraints.
 CHECK_SCAN_CONSTRAINTS_SQL = """
 SELECT DISTINCT delivery_scan_id, rule FROM (
   SELECT delivery_scan_id, unnest([
@@ -88,12 +88,12 @@ SELECT DISTINCT delivery_scan_id, rule FROM (
     CASE WHEN is_forwarded NOT IN (0, 1) THEN 'bit:is_forwarded' END]) AS rule
   FROM delivery_scans) WHERE rule IS NOT NULL"""
 
-# Reference result of find_orphan_scans.
+# DuckDB statement of the result of find_orphan_scans.
 FIND_ORPHAN_SCANS_SQL = """
 SELECT DISTINCT delivery_scan_id, imb FROM delivery_scans
 WHERE imb IS NOT NULL AND imb NOT IN (SELECT imb FROM mailpieces WHERE imb IS NOT NULL)"""
 
-# Reference result of sla_date_mismatches.
+# DuckDB statement of the result of sla_date_mismatches.
 SLA_DATE_MISMATCHES_SQL = """
 SELECT DISTINCT mailpiece_id, imb, statement_gen_date, print_sla_date, delivery_sla_date,
   statement_gen_date + INTERVAL 2 DAY AS expected_print_sla,
@@ -103,7 +103,7 @@ WHERE statement_gen_date IS NOT NULL AND (
   print_sla_date IS NULL OR print_sla_date <> statement_gen_date + INTERVAL 2 DAY OR
   delivery_sla_date IS NULL OR delivery_sla_date <> statement_gen_date + INTERVAL 7 DAY)"""
 
-# Reference result of status_value_profile.
+# DuckDB statement of the result of status_value_profile.
 STATUS_VALUE_PROFILE_SQL = """
 SELECT delivery_status, replace(upper(trim(delivery_status, ' ')), ' ', '_') AS normalized_status, count(*) AS rows,
   replace(upper(trim(delivery_status, ' ')), ' ', '_') IN ('IN_TRANSIT', 'OUT_FOR_DELIVERY', 'DELIVERED',
@@ -111,10 +111,10 @@ SELECT delivery_status, replace(upper(trim(delivery_status, ' ')), ' ', '_') AS
     'HELD_AT_FACILITY', 'MISSENT') AS known
 FROM delivery_scans GROUP BY delivery_status"""
 
-# Reference result of newest_mailpieces with its documented n of 100.
+# DuckDB statement of the result of newest_mailpieces with its documented n of 100.
 NEWEST_MAILPIECES_SQL = "SELECT DISTINCT * FROM mailpieces ORDER BY mailpiece_id DESC LIMIT 100"
 
-# Reference result of id_bucket_counts with its default modulus of 100.
+# DuckDB statement of the result of id_bucket_counts with its default modulus of 100.
 ID_BUCKET_COUNTS_SQL = """
 SELECT mailpiece_id % 100 AS cohort, count(DISTINCT mailpiece_id) AS pieces FROM mailpieces GROUP BY 1"""
 

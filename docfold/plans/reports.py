@@ -25,7 +25,7 @@ from docfold.plans.logs import USABLE_PIECE_RECORDS_SQL, USABLE_SCAN_RECORDS_SQL
 TIME_CHUNK_MS = 86_400_000
 
 
-# DuckDB text shared by the reference queries below.
+# DuckDB text shared by the result statements below.
 _NORM = "replace(upper(trim(delivery_status, ' ')), ' ', '_')"
 
 
@@ -41,7 +41,7 @@ _FIRST_DELIVERED_SQL = f"""SELECT imb, min(scan_datetime) FILTER (WHERE {_NORM}
   min(scan_datetime) AS first_scan, bool_or(is_returned = 1) AS ret, bool_or(is_forwarded = 1) AS fwd
   FROM delivery_scans WHERE imb IS NOT NULL GROUP BY imb"""
 
-# Reference result of sla_outcome_labels.
+# DuckDB statement of the result of sla_outcome_labels.
 SLA_OUTCOME_LABELS_SQL = f"""
 WITH p AS ({_latest_sql("delivery_sla_date")}), s AS ({_FIRST_DELIVERED_SQL})
 SELECT p.imb, CASE WHEN s.imb IS NULL THEN 'NO_SCANS' WHEN fd <= delivery_sla_date THEN 'DELIVERED_ON_TIME'
@@ -49,13 +49,13 @@ SELECT p.imb, CASE WHEN s.imb IS NULL THEN 'NO_SCANS' WHEN fd <= delivery_sla_da
   AS outcome, fd AS first_delivered_at
 FROM p LEFT JOIN s USING (imb)"""
 
-# Reference result of expected_scan_schedule with 6 steps 4 hours apart.
+# DuckDB statement of the result of expected_scan_schedule with 6 steps 4 hours apart.
 EXPECTED_SCAN_SCHEDULE_SQL = f"""
 WITH p AS ({_latest_sql("statement_gen_date")})
 SELECT imb, CAST(step AS INTEGER) AS step, statement_gen_date + step * INTERVAL 4 HOUR AS expected_at
 FROM p, range(1, 7) t(step) WHERE statement_gen_date IS NOT NULL"""
 
-# Reference result of sla_compliance_by_mailer.
+# DuckDB statement of the result of sla_compliance_by_mailer.
 SLA_COMPLIANCE_BY_MAILER_SQL = f"""
 WITH p AS ({_latest_sql("delivery_sla_date")}), s AS ({_FIRST_DELIVERED_SQL}),
 j AS (SELECT substr(p.imb, 6, 6) AS mailer_id, fd, fd <= delivery_sla_date AS ok FROM p LEFT JOIN s USING (imb))
@@ -68,12 +68,12 @@ WITH p AS ({_latest_sql("statement_gen_date")}), s AS ({_FIRST_DELIVERED_SQL})
 SELECT substr(p.imb, 6, 6) AS mailer_id, (epoch_ms(fd) - epoch_ms(statement_gen_date)) / 3600000.0 AS hours
 FROM p JOIN s USING (imb) WHERE statement_gen_date IS NOT NULL AND fd IS NOT NULL"""
 
-# Reference result of transit_time_stats.
+# DuckDB statement of the result of transit_time_stats.
 TRANSIT_TIME_STATS_SQL = f"""
 SELECT mailer_id, count(*) AS delivered, avg(hours) AS avg_hours, max(hours) AS max_hours
 FROM ({_TRANSIT_SQL}) GROUP BY mailer_id"""
 
-# Reference result of undelivered_past_sla at the default time.
+# DuckDB statement of the result of undelivered_past_sla at the default time.
 UNDELIVERED_PAST_SLA_SQL = f"""
 WITH p AS ({_latest_sql("delivery_sla_date")}),
 s AS (SELECT imb, count(*) FILTER (WHERE {_NORM} IN ('DELIVERED', 'RETURN_DELIVERED', 'FORWARD_DELIVERED')
@@ -88,14 +88,14 @@ WHERE delivery_sla_date < TIMESTAMP '{mail.DEFAULT_AS_OF}' AND coalesce(fin, 0)
 
 _DISTINCT_SCANS_SQL = "SELECT DISTINCT * FROM delivery_scans WHERE imb IS NOT NULL"
 
-# Reference result of out_of_order_scans.
+# DuckDB statement of the result of out_of_order_scans.
 OUT_OF_ORDER_SCANS_SQL = f"""
 WITH l AS (SELECT imb, scan_datetime < lag(scan_datetime) OVER (PARTITION BY imb ORDER BY delivery_scan_id) AS late
            FROM ({_DISTINCT_SCANS_SQL}))
 SELECT imb, count(*) AS scans, count(*) FILTER (WHERE late) AS out_of_order FROM l GROUP BY imb
 HAVING count(*) FILTER (WHERE late) > 0"""
 
-# Reference result of forwarding_address_changes.
+# DuckDB statement of the result of forwarding_address_changes.
 FORWARDING_ADDRESS_CHANGES_SQL = f"""
 SELECT imb, count(DISTINCT forwarded_address) AS addresses,
   arg_min(forwarded_address, delivery_scan_id) AS first_address,
@@ -103,54 +103,54 @@ SELECT imb, count(DISTINCT forwarded_address) AS addresses,
 FROM ({_DISTINCT_SCANS_SQL}) WHERE forwarded_address IS NOT NULL GROUP BY imb
 HAVING count(DISTINCT forwarded_address) >= 2"""
 
-# Reference result of daily_scan_volume.
+# DuckDB statement of the result of daily_scan_volume.
 DAILY_SCAN_VOLUME_SQL = f"""
 SELECT CAST(scan_datetime AS DATE) AS scan_day, {_NORM} AS status, count(DISTINCT delivery_scan_id) AS scans
 FROM delivery_scans GROUP BY 1, 2"""
 
-# Reference result of top_scan_zips with k = 10.
+# DuckDB statement of the result of top_scan_zips with k = 10.
 TOP_SCAN_ZIPS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY scans DESC, scan_zipcode) AS INTEGER) AS rank, scan_zipcode, scans
 FROM (SELECT scan_zipcode, count(DISTINCT delivery_scan_id) AS scans FROM delivery_scans GROUP BY 1)
 QUALIFY rank <= 10"""
 
-# Reference result of pieces_without_scans.
+# DuckDB statement of the result of pieces_without_scans.
 PIECES_WITHOUT_SCANS_SQL = f"""
 SELECT imb, mailpiece_id, statement_gen_date FROM ({_latest_sql("statement_gen_date")})
 WHERE imb NOT IN (SELECT imb FROM delivery_scans WHERE imb IS NOT NULL)"""
 
-# Reference result of first_scan_latency.
+# DuckDB statement of the result of first_scan_latency.
 FIRST_SCAN_LATENCY_SQL = f"""
 WITH p AS ({_latest_sql("statement_gen_date")}), s AS ({_FIRST_DELIVERED_SQL})
 SELECT imb, first_scan AS first_scan_at, (epoch_ms(first_scan) - epoch_ms(statement_gen_date)) / 3600000.0 AS hours
 FROM p JOIN s USING (imb) WHERE statement_gen_date IS NOT NULL"""
 
-# Reference result of scan_status_transitions.
+# DuckDB statement of the result of scan_status_transitions.
 SCAN_STATUS_TRANSITIONS_SQL = f"""
 WITH t AS (SELECT lag({_NORM}) OVER (PARTITION BY imb ORDER BY delivery_scan_id) AS from_status,
                   {_NORM} AS to_status FROM ({_DISTINCT_SCANS_SQL}))
 SELECT from_status, to_status, count(*) AS transitions FROM t WHERE from_status IS NOT NULL GROUP BY 1, 2"""
 
-# Reference result of longest_scan_histories with k = 20.
+# DuckDB statement of the result of longest_scan_histories with k = 20.
 LONGEST_SCAN_HISTORIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY scans DESC, imb) AS INTEGER) AS rank, imb, scans
 FROM (SELECT imb, count(DISTINCT delivery_scan_id) AS scans FROM delivery_scans WHERE imb IS NOT NULL GROUP BY 1)
 QUALIFY rank <= 20"""
 
-# Reference result of hot_imbs with a minimum share of 0.01.
+# DuckDB statement of the result of hot_imbs with a minimum share of 0.01.
 HOT_IMBS_SQL = """
 WITH t AS (SELECT count(DISTINCT delivery_scan_id) AS n FROM delivery_scans),
 c AS (SELECT imb, count(DISTINCT delivery_scan_id) AS scans FROM delivery_scans WHERE imb IS NOT NULL GROUP BY imb)
 SELECT imb, scans, scans / t.n AS share FROM c, t WHERE scans / t.n >= 0.01"""
 
-# Reference result of customer_delivery_summary.
+# DuckDB statement of the result of customer_delivery_summary.
 CUSTOMER_DELIVERY_SUMMARY_SQL = f"""
 WITH p AS ({_latest_sql("cust_id")}), s AS ({_FIRST_DELIVERED_SQL})
 SELECT cust_id, count(*) AS pieces, count(fd) AS delivered, count(*) FILTER (WHERE ret) AS returned,
   count(*) FILTER (WHERE fwd) AS forwarded
 FROM p LEFT JOIN s USING (imb) GROUP BY cust_id"""
 
-# Reference result of scan_gap_max.
+# DuckDB statement of the result of scan_gap_max.
 SCAN_GAP_MAX_SQL = f"""
 WITH g AS (SELECT imb, scan_datetime,
              lag(scan_datetime) OVER (PARTITION BY imb ORDER BY scan_datetime, delivery_scan_id) AS prev
@@ -160,13 +160,13 @@ m AS (SELECT imb, max(gap) AS mg FROM h GROUP BY imb)
 SELECT imb, mg / 3600000.0 AS max_gap_hours, min(prev) AS gap_start
 FROM h JOIN m USING (imb) WHERE gap = mg GROUP BY imb, mg"""
 
-# Reference result of monthly_mailer_volume.
+# DuckDB statement of the result of monthly_mailer_volume.
 MONTHLY_MAILER_VOLUME_SQL = f"""
 SELECT substr(imb, 6, 6) AS mailer_id, CAST(date_trunc('month', statement_gen_date) AS DATE) AS month,
   count(*) AS pieces
 FROM ({_latest_sql("statement_gen_date")}) WHERE statement_gen_date IS NOT NULL GROUP BY 1, 2"""
 
-# Reference result of scans_before_parent.
+# DuckDB statement of the result of scans_before_parent.
 SCANS_BEFORE_PARENT_SQL = f"""
 WITH s AS (SELECT delivery_scan_id, min(imb) AS imb, min(published_at) AS first_published
            FROM ({USABLE_SCAN_RECORDS_SQL}) WHERE delivery_scan_id IS NOT NULL AND imb IS NOT NULL GROUP BY 1),

@@ -1,4 +1,4 @@
-"""Each query with a fixed result against its DuckDB reference SQL, on two table sets.
+"""Each query with a fixed result against its DuckDB statement of its result, on two table sets.
 
 The second set holds nulls, repeated rows and repeated keys in every table.
 """
@@ -90,6 +90,8 @@ CASES = {
     "stream_late_scan_arrivals": (streams.stream_late_scan_arrivals, streams.STREAM_LATE_SCAN_ARRIVALS_SQL),
     "stream_hourly_scan_volume": (streams.stream_hourly_scan_volume, streams.STREAM_HOURLY_SCAN_VOLUME_SQL),
     "stream_sync_documents": (streams.stream_sync_documents, documents.SYNC_DOCUMENTS_SQL),
+    "document_dates_to_day": (pieces.document_dates_to_day, pieces.DOCUMENT_DATES_TO_DAY_SQL),
+    "diff_documents_vs_source": (documents.diff_documents_vs_source, documents.DIFF_DOCUMENTS_VS_SOURCE_SQL),
 }
 
 
@@ -104,23 +106,21 @@ def duck_odd(odd):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sf001(spark, sf001, duck_sf001, name):
+def test_matches_duckdb_statement_sf001(spark, sf001, duck_sf001, name):
     fn, sql = CASES[name]
     missing, extra = oracle.diff(fn(spark, sf001), duck_sf001, sql)
     assert not missing and not extra, (name, list(missing)[:2], list(extra)[:2])
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_odd(spark, odd, duck_odd, name):
+def test_matches_duckdb_statement_odd(spark, odd, duck_odd, name):
     fn, sql = CASES[name]
     missing, extra = oracle.diff(fn(spark, odd), duck_odd, sql)
     assert not missing and not extra, (name, list(missing)[:2], list(extra)[:2])
 
 
-def test_diff_documents_lists_changes(spark, sf001, duck_sf001):
+def test_diff_lists_sorted_fields_only_for_changes(spark, sf001):
     got = documents.diff_documents_vs_source(spark, sf001)
-    missing, extra = oracle.diff(got, duck_sf001, documents.DIFF_DOCUMENTS_VS_SOURCE_SQL, ["imb", "change"])
-    assert not missing and not extra
     changed = got.where("change = 'changed'").select("changed_fields").collect()
     assert changed and all(r[0] and r[0] == sorted(r[0]) for r in changed)
     assert got.where("change <> 'changed' AND changed_fields IS NOT NULL").count() == 0
