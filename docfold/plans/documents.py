@@ -317,9 +317,18 @@ def rebuild_document_collection(spark: SparkSession, root: str, as_of=None) -> D
     return _as_text(store)
 
 
-def _rebuilt_from_all_sources(spark: SparkSession, root: str) -> DataFrame:
+def _rebuilt_from_all_sources(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+    """Documents over landed rows and usable log records, one row per id.
+
+    With ``only`` (a set of barcodes), the rows are cut to those barcodes after
+    the per-id deduplication and before the aggregations, so rebuilding a few
+    documents does not aggregate the whole history.
+    """
     parents = mail.all_piece_sources(spark, root)
     children = mail.all_scan_sources(spark, root)
+    if only is not None:
+        parents = parents.join(only, mail.KEY, "left_semi")
+        children = children.join(only, mail.KEY, "left_semi")
     return mail.to_stored_form(mail.build_documents(parents, children, structured=True))
 
 
@@ -336,7 +345,7 @@ def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col(mail.KEY).isNotNull())
         .distinct()
     )
-    fresh = _rebuilt_from_all_sources(spark, root).join(changed, mail.KEY, "left_semi")
+    fresh = _rebuilt_from_all_sources(spark, root, only=changed)
     store = _store(spark, "documents")
     store.adopt(table_path(root, mail.DOCUMENTS))
     store.upsert(fresh.select(*mail.DOCUMENT_COLS))
