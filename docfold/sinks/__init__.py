@@ -2,5 +2,6 @@
 
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
+from docfold.sinks.upsert import latest_change, upsert_by_key
 
-__all__ = ["DocumentStore", "to_changelog", "write_changelog"]
+__all__ = ["DocumentStore", "latest_change", "to_changelog", "upsert_by_key", "write_changelog"]

@@ -4,6 +4,7 @@ from docfold.sources.ingest import ingest_tables, read_log, saved_mark
 from docfold.sources.jsonlog import (
     encode_json_log,
     parse_records,
+    read_json_log,
     read_log_stream,
     split_records,
     unusable_records,
@@ -19,6 +20,7 @@ __all__ = [
     "ingest_tables",
     "parse_records",
     "read_jdbc_increment",
+    "read_json_log",
     "read_log",
     "read_log_stream",
     "read_table",

@@ -181,3 +181,21 @@ def read_log_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(fs.stream_source_path(spark, path))
+
+
+def read_json_log(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[tuple[str, str]],
+    streaming: bool = False,
+    keep: Sequence[str] = ("log_offset",),
+) -> DataFrame:
+    """A raw JSON log folder or file typed under the declared fields, from its first record.
+
+    Batch or stream; only usable records come back, with the kept columns first.
+    """
+    if streaming:
+        raw = read_log_stream(spark, path)
+    else:
+        raw = spark.read.schema("log_offset bigint, record_value string, published_at timestamp_ntz").parquet(path)
+    return usable_records(raw, fields, keep=keep)

@@ -1,0 +1,16 @@
+"""Streaming forms of the keyed operators, the runner and push queries."""
+
+from docfold.streaming.aggregates import stream_denormalize, stream_latest_by_key, stream_summarize_children
+from docfold.streaming.runner import await_all, run_to_end, start, upsert_into
+from docfold.streaming.watch import watch_changes
+
+__all__ = [
+    "await_all",
+    "run_to_end",
+    "start",
+    "stream_denormalize",
+    "stream_latest_by_key",
+    "stream_summarize_children",
+    "upsert_into",
+    "watch_changes",
+]

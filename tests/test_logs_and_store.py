@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from docfold.sinks.store import DocumentStore
+from docfold.sinks.upsert import upsert_by_key
 from docfold.sources import jsonlog
 from docfold.sources.ingest import ingest_tables, read_log, saved_mark
 from docfold.sources.tables import incremental_scan
@@ -75,3 +76,29 @@ def test_store_upsert_replaces_whole_documents_and_ignores_replayed_batches(spar
     assert got == {"a": ("9", None), "b": ("2", "y"), "c": ("3", "z")}
     store.compact(keep=F.col("k") != "b")
     assert sorted(r["k"] for r in store.read().collect()) == ["a", "c"]
+
+
+def test_upsert_by_key_replaces_whole_rows_and_is_idempotent(spark):
+    target = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y")], "k string, v string, w string")
+    changes = spark.createDataFrame(
+        [("a", 1, "old", "old"), ("a", 2, "9", None), ("c", 1, "3", "z")], "k string, seq int, v string, w string"
+    )
+    once = upsert_by_key(target, changes, "k", "seq")
+    twice = upsert_by_key(once, changes, "k", "seq")
+    want = {("a", "9", None), ("b", "2", "y"), ("c", "3", "z")}
+    assert {tuple(r) for r in once.collect()} == want
+    assert {tuple(r) for r in twice.collect()} == want
+
+
+def test_read_json_log_batch_and_stream_agree(spark, sf001, tmp_dir):
+    from docfold.plans import mail
+    from docfold.sources.jsonlog import read_json_log
+    from docfold.streaming import runner
+
+    path = f"{sf001}/{mail.SCAN_LOG}.parquet"
+    batch = read_json_log(spark, path, mail.SCAN_LOG_FIELDS)
+    stream = read_json_log(spark, path, mail.SCAN_LOG_FIELDS, streaming=True)
+    out = os.path.join(tmp_dir, "typed")
+    runner.run_to_end(stream, os.path.join(tmp_dir, "ck"), output_mode="append", path=out)
+    streamed = spark.read.parquet(out)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.select(*batch.columns).collect()))
