@@ -30,10 +30,15 @@ _CONTROL_CLASS = "[\\x{0}-\\x{1f}]"
 
 
 def _escape_controls(c: Column) -> Column:
-    out = c
-    for code in range(0x20):
-        out = F.replace(out, F.lit(chr(code)), F.lit("\\u%04x" % code))
-    return out
+    """Each character below U+0020 as ``\\u00xx`` (lower-case hex); others unchanged."""
+    chars = F.split(c, "", -1)
+    escaped = F.transform(
+        chars,
+        lambda ch: F.when(
+            F.ascii(ch) < 0x20, F.concat(F.lit("\\u00"), F.lower(F.lpad(F.hex(F.ascii(ch)), 2, "0")))
+        ).otherwise(ch),
+    )
+    return F.array_join(escaped, "")
 
 
 def json_string(c) -> Column:

@@ -15,7 +15,7 @@ from docfold.functions.time import epoch_millis_to_date, epoch_millis_to_timesta
 
 def test_json_string_escapes_only_quote_backslash_and_controls(spark):
     # Made-up text with every kind of character the encoder treats specially.
-    values = ['plain', 'quote " here', "back\\slash", "tab\tnew\nline", "bell\x07", "ünïcödé 日本", "\x1f", "", None]
+    values = ['plain', 'quote " here', "back\\slash", "tab\tnew\nline", "bell\x07", "ünïcödé 日本", "\x1f", "😀\x01😀", "", None]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(jsontext.json_string("s")).collect()]
     want = []
