@@ -255,28 +255,30 @@ def to_stored_form(docs: DataFrame) -> DataFrame:
     return docs.withColumns({c: epoch_millis_to_date(c) for c in PIECE_DATES})
 
 
-def dedupe_sources(df: DataFrame, id_col: str, rank_col: str = "_source_rank") -> DataFrame:
-    """Rows with the same id are the same row: keep one per id, the lowest rank.
+def first_log_copies(logged: DataFrame, landed_ids: DataFrame, id_col: str, cols) -> DataFrame:
+    """Log records as extra source rows: those of ids not landed, one per id, lowest offset first.
 
-    Landed rows rank before log records, and log records by offset, so a row
-    republished on the log never overrides the landed copy.
+    Rows with the same id are the same row, and a landed row stands for its
+    republished copies. Only the narrow id column of the landed table is
+    shuffled for the anti-join; the landed rows themselves are not regrouped.
     """
-    best = F.min(F.struct(F.col(rank_col), *[F.col(c) for c in df.columns if c not in (rank_col,)])).alias("_best")
-    kept = df.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(best)
-    return kept.select(*[F.col("_best").getField(c).alias(c) for c in df.columns if c != rank_col])
+    fresh = logged.where(F.col(id_col).isNotNull()).join(landed_ids, id_col, "left_anti")
+    others = [c for c in cols if c != id_col]
+    first = fresh.groupBy(id_col).agg(F.min(F.struct(F.col("log_offset"), *[F.col(c) for c in others])).alias("_r"))
+    return first.select(*[F.col(id_col) if c == id_col else F.col("_r").getField(c).alias(c) for c in cols])
 
 
 def all_piece_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Landed parents and usable parent records, in log form, one row per mailpiece_id."""
-    landed = pieces_in_log_form(pieces(spark, root)).withColumn("_source_rank", F.lit(-1).cast("bigint"))
-    logged = usable_piece_records(spark, root).select(
-        *PIECE_COLS, F.col("log_offset").alias("_source_rank")
+    """Landed parents and usable parent records of ids not landed, in log form."""
+    landed = pieces(spark, root)
+    logged = first_log_copies(
+        usable_piece_records(spark, root), landed.select(PIECE_ID).distinct(), PIECE_ID, PIECE_COLS
     )
-    return dedupe_sources(landed.unionByName(logged), PIECE_ID)
+    return pieces_in_log_form(landed).unionByName(logged)
 
 
 def all_scan_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Landed scans and usable scan records, in log form, one row per delivery_scan_id."""
-    landed = scans_in_log_form(scans(spark, root)).withColumn("_source_rank", F.lit(-1).cast("bigint"))
-    logged = usable_scan_records(spark, root).select(*SCAN_COLS, F.col("log_offset").alias("_source_rank"))
-    return dedupe_sources(landed.unionByName(logged), SCAN_ID)
+    """Landed scans and usable scan records of ids not landed, in log form."""
+    landed = scans(spark, root)
+    logged = first_log_copies(usable_scan_records(spark, root), landed.select(SCAN_ID).distinct(), SCAN_ID, SCAN_COLS)
+    return scans_in_log_form(landed).unionByName(logged)
