@@ -10,10 +10,11 @@ with ``max(struct(order, value))``: ties between copies of one id resolve to the
 same value on every run and in every micro-batch split.
 
 Child histories can be very uneven: one reused barcode may own a large share of
-all child rows. ``collect_children`` and ``summarize_children`` therefore fold in
-two steps. The first groups by key *and* a range of the order column, so a hot
-key's rows are deduplicated and sorted by many tasks; the second only
-concatenates the sorted chunks of each key.
+all child rows. ``collect_children`` and ``summarize_children`` therefore first
+count rows per key (a cheap aggregation) and fold the few *hot* keys in two
+steps: the first groups by key *and* a range of the order column, so a hot key's
+rows are deduplicated and sorted by many tasks; the second only concatenates the
+sorted chunks. All other keys fold in a single shuffle.
 """
 
 from __future__ import annotations
@@ -25,9 +26,15 @@ from pyspark.sql import functions as F
 
 from docfold.functions.columns import as_col, as_list
 
-# Width of the order-column ranges that split a key's children in the first step.
+# Width of the order-column ranges that split a hot key's children in the first step.
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
+# A key with at least this many child rows is folded in two steps.
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+# At most this many hot keys are broadcast as a list; more are joined with a shuffle.
+MAX_LISTED_HOT_KEYS = 10_000
+
 _O = "_order"
 _E = "_element"
 _CHUNK = "_chunk"
@@ -100,6 +107,27 @@ def first_per_order(items: Column, order_field: str = _O) -> Column:
     return F.reverse(F.filter(tagged, lambda x: x.isNotNull()))
 
 
+def split_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_listed: int = MAX_LISTED_HOT_KEYS):
+    """(rows of ordinary keys, rows of hot keys or None): a key is hot with at least ``min_rows`` rows.
+
+    Counting rows per key is one cheap aggregation (partial counts per task,
+    then one number per key). At most ``max_listed`` hot keys are fetched and
+    broadcast as a list of known size; a longer list is joined with a shuffle
+    instead. Without hot keys the rows come back untouched.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") >= min_rows).select(*keys)
+    listed = hot.limit(max_listed + 1).collect()
+    if not listed:
+        return df, None
+    if len(listed) <= max_listed:
+        flag = F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema).withColumn("_hot", F.lit(True)))
+    else:
+        flag = hot.withColumn("_hot", F.lit(True))
+    flagged = df.join(flag, list(keys), "left")
+    return flagged.where(F.col("_hot").isNull()).drop("_hot"), flagged.where(F.col("_hot")).drop("_hot")
+
+
 def _chunked_fold(
     df: DataFrame,
     keys: Sequence[str],
@@ -111,6 +139,7 @@ def _chunked_fold(
     latest: Sequence[str] = (),
     latest_nonnull: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     order = F.col(order_col)
     base_cols = [F.col(k) for k in keys] + [order.alias(_O), F.floor(order / F.lit(chunk_width)).alias(_CHUNK)]
@@ -122,27 +151,46 @@ def _chunked_fold(
     def pair(c: str) -> Column:
         return F.struct(F.col(_O).alias("o"), F.col(c).alias("v"))
 
-    step1 = [F.max(pair(c)).alias("_l_" + c) for c in latest]
-    step1 += [F.max(F.when(F.col(c).isNotNull(), pair(c))).alias("_n_" + c) for c in latest_nonnull]
-    step1 += [F.max(c).alias("_m_" + c) for c in maxima]
+    partial = [F.max(pair(c)).alias("_l_" + c) for c in latest]
+    partial += [F.max(F.when(F.col(c).isNotNull(), pair(c))).alias("_n_" + c) for c in latest_nonnull]
+    partial += [F.max(c).alias("_m_" + c) for c in maxima]
     if element is not None:
         collect = F.collect_set if dedup else F.collect_list
-        step1.append(F.array_sort(collect(F.struct(F.col(_O), F.col(_E)))).alias(_ITEMS))
-    chunks = base.groupBy(*keys, _CHUNK).agg(*step1)
-    if element is not None and dedup:
-        chunks = chunks.withColumn(_ITEMS, first_per_order(F.col(_ITEMS)))
-
-    step2 = [F.max("_l_" + c).getField("v").alias(c) for c in latest]
-    step2 += [F.max("_n_" + c).getField("v").alias(c) for c in latest_nonnull]
-    step2 += [F.max("_m_" + c).alias(c) for c in maxima]
-    if element is not None:
-        parts = F.array_sort(F.collect_list(F.struct(F.col(_CHUNK), F.col(_ITEMS))))
-        step2.append(
-            F.flatten(F.transform(parts, lambda p: F.transform(p.getField(_ITEMS), lambda x: x.getField(_E)))).alias(
-                element_name
-            )
-        )
-    return chunks.groupBy(*keys).agg(*step2)
+        partial.append(F.array_sort(collect(F.struct(F.col(_O), F.col(_E)))).alias(_ITEMS))
+
+    def finish(folded: DataFrame, dedup_items: bool) -> DataFrame:
+        out = [F.col(k) for k in keys]
+        out += [F.col("_l_" + c).getField("v").alias(c) for c in latest]
+        out += [F.col("_n_" + c).getField("v").alias(c) for c in latest_nonnull]
+        out += [F.col("_m_" + c).alias(c) for c in maxima]
+        if element is not None:
+            items = first_per_order(F.col(_ITEMS)) if dedup_items else F.col(_ITEMS)
+            out.append(F.transform(items, lambda x: x.getField(_E)).alias(element_name))
+        return folded.select(*out)
+
+    def one_step(rows: DataFrame) -> DataFrame:
+        return finish(rows.groupBy(*keys).agg(*partial), dedup)
+
+    def two_steps(rows: DataFrame) -> DataFrame:
+        chunks = rows.groupBy(*keys, _CHUNK).agg(*partial)
+        if element is not None and dedup:
+            chunks = chunks.withColumn(_ITEMS, first_per_order(F.col(_ITEMS)))
+        merge = [F.max("_l_" + c).alias("_l_" + c) for c in latest]
+        merge += [F.max("_n_" + c).alias("_n_" + c) for c in latest_nonnull]
+        merge += [F.max("_m_" + c).alias("_m_" + c) for c in maxima]
+        if element is not None:
+            parts = F.array_sort(F.collect_list(F.struct(F.col(_CHUNK), F.col(_ITEMS))))
+            merge.append(F.flatten(F.transform(parts, lambda p: p.getField(_ITEMS))).alias(_ITEMS))
+        # Chunks cover disjoint id ranges, so concatenating them in chunk order keeps the
+        # items sorted and unique per id.
+        return finish(chunks.groupBy(*keys).agg(*merge), False)
+
+    if hot_key_rows is None:
+        return two_steps(base)
+    ordinary, hot = split_hot_keys(base, keys, hot_key_rows)
+    if hot is None:
+        return one_step(ordinary)
+    return one_step(ordinary).unionByName(two_steps(hot))
 
 
 def collect_children(
@@ -153,6 +201,7 @@ def collect_children(
     name: str,
     dedup: bool = True,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Fold each key's child rows into one array in ``order_col`` order.
 
@@ -160,9 +209,10 @@ def collect_children(
     child without an order value has no place in the history. With
     ``dedup`` each order value gives one element; copies of a row collapse, and
     if copies ever differ the smallest element wins, the same way on every run.
-    With ``dedup=False`` repeated rows stay repeated.
+    With ``dedup=False`` repeated rows stay repeated. Keys with at least
+    ``hot_key_rows`` rows are folded in two steps (None: every key).
     """
-    return _chunked_fold(df, as_list(keys), order_col, element, name, dedup, chunk_width)
+    return _chunked_fold(df, as_list(keys), order_col, element, name, dedup, chunk_width, hot_key_rows=hot_key_rows)
 
 
 def summarize_children(
@@ -176,6 +226,7 @@ def summarize_children(
     name: str = "children",
     dedup: bool = True,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Latest values, maxima and the ordered child array of each key in one grouping.
 
@@ -194,6 +245,7 @@ def summarize_children(
         latest=latest,
         latest_nonnull=latest_nonnull,
         maxima=maxima,
+        hot_key_rows=hot_key_rows,
     )
 
 

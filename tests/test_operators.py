@@ -53,11 +53,12 @@ def test_collect_across_many_chunks_matches_brute_force(spark):
             rows.append((key, i, f"v{i}"))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "key string, id long, v string").repartition(7)
-    got = {r[0]: r[1] for r in collect_children(df, "key", "id", F.col("v"), "items", chunk_width=64).collect()}
     want: dict[str, list] = {}
     for key, i, v in sorted(set(rows), key=lambda r: r[1]):
         want.setdefault(key, []).append(v)
-    assert got == want
+    for hot_rows in (None, 200, 10**9):
+        out = collect_children(df, "key", "id", F.col("v"), "items", chunk_width=64, hot_key_rows=hot_rows)
+        assert {r[0]: r[1] for r in out.collect()} == want, hot_rows
 
 
 def test_summarize_two_step_matches_single_step(spark):
@@ -68,7 +69,9 @@ def test_summarize_two_step_matches_single_step(spark):
     ]
     df = spark.createDataFrame(rows, "key string, id long, s string, f int")
     both = df.withColumn("s2", F.col("s"))
-    out = summarize_children(both, "key", "id", latest=["s"], latest_nonnull=["s2"], maxima=["f"], chunk_width=32)
+    out = summarize_children(
+        both, "key", "id", latest=["s"], latest_nonnull=["s2"], maxima=["f"], chunk_width=32, hot_key_rows=300
+    )
     got = {r["key"]: (r["s"], r["s2"], r["f"]) for r in out.collect()}
     want = {}
     for key in {r[0] for r in rows}:
@@ -91,14 +94,14 @@ def test_with_previous_matches_brute_force_across_chunks(spark):
     rng = random.Random(11)
     rows = [("hot" if rng.random() < 0.5 else f"k{rng.randrange(30)}", i, rng.randrange(1000)) for i in range(2500)]
     df = spark.createDataFrame(rows, "key string, id long, t long")
-    got = with_previous(df, "key", ["id"], ["t"], id_chunk("id", 50)).collect()
-    got = {(r["key"], r["id"]): r["prev_t"] for r in got}
     want = {}
     last: dict[str, int] = {}
     for key, i, t in sorted(rows, key=lambda r: r[1]):
         want[(key, i)] = last.get(key)
         last[key] = t
-    assert got == want
+    for hot_rows in (None, 300, 10**9):
+        out = with_previous(df, "key", ["id"], ["t"], id_chunk("id", 50), hot_key_rows=hot_rows).collect()
+        assert {(r["key"], r["id"]): r["prev_t"] for r in out} == want, hot_rows
 
 
 def test_assign_ids_consecutive_in_order(spark):

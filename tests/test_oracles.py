@@ -124,3 +124,32 @@ def test_diff_lists_sorted_fields_only_for_changes(spark, sf001):
     changed = got.where("change = 'changed'").select("changed_fields").collect()
     assert changed and all(r[0] and r[0] == sorted(r[0]) for r in changed)
     assert got.where("change <> 'changed' AND changed_fields IS NOT NULL").count() == 0
+
+
+def test_hot_barcode_path_matches_on_real_tables(spark, sf001, duck_sf001):
+    # A low threshold sends the reused barcode through the two-step fold with narrow id ranges.
+    from pyspark.sql import functions as F
+
+    from docfold.operators.aggregate import collect_children, summarize_children
+    from docfold.plans import mail
+
+    rows = mail.scans_in_log_form(mail.scans(spark, sf001))
+    history = collect_children(
+        rows, "imb", "delivery_scan_id", mail.scan_element_text(), "scans", chunk_width=512, hot_key_rows=500
+    )
+    missing, extra = oracle.diff(history, duck_sf001, documents.COLLECT_SCAN_HISTORY_SQL)
+    assert not missing and not extra
+    summary = summarize_children(
+        rows,
+        "imb",
+        "delivery_scan_id",
+        latest=["delivery_status"],
+        latest_nonnull=["forwarded_address"],
+        maxima=["is_returned", "is_forwarded", "return_start_date", "forward_start_date"],
+        element=mail.scan_element_text(),
+        name="scans",
+        chunk_width=512,
+        hot_key_rows=500,
+    ).withColumns({c: F.col(c).cast("int") for c in ("is_returned", "is_forwarded")})
+    missing, extra = oracle.diff(summary, duck_sf001, pieces.SUMMARIZE_SCANS_SQL)
+    assert not missing and not extra

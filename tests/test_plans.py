@@ -43,8 +43,9 @@ def test_flagship_joins_without_an_extra_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SortMergeJoin" in plan
-    # One shuffle for the parents' compaction and two for the two-step scan fold; the join reuses them.
-    assert plan.count("Exchange hashpartitioning") == 3
+    # One shuffle for the parents' compaction and one for the scan fold (no barcode is hot
+    # enough for the two-step fold here); the join reuses both.
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_document_stream_has_one_stateful_operator(spark, sf001):
