@@ -93,9 +93,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(_path(spark, src), _path(spark, dst)))
 
 
-def has_success_marker(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, folder.rstrip("/") + "/_SUCCESS")
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a folder as is, a single file as a glob.

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfold.functions.columns import as_col, as_list
 from docfold.functions.flags import flag_is_set
 
 
@@ -70,11 +69,3 @@ def label_by_rules(rules: Sequence[tuple[str, Column]], default=None) -> Column:
         return F.lit(default)
     return expr.otherwise(F.lit(default)) if default is not None else expr
 
-
-def select_as(df: DataFrame, mapping: dict[str, object]) -> DataFrame:
-    """Select and rename: ``{output: column or expression}`` in order."""
-    return df.select(*[as_col(v).alias(k) for k, v in mapping.items()])
-
-
-def with_key_prefix(keys, prefix: str) -> list[str]:
-    return [prefix + k for k in as_list(keys)]

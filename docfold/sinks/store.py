@@ -113,10 +113,6 @@ class DocumentStore:
         changes.write.parquet(folder)
         return self._publish(BATCH, folder, batch_id)
 
-    def last_batch_id(self) -> int | None:
-        ids = [c["batch_id"] for c in self.commits() if c["kind"] == BATCH and c["batch_id"] is not None]
-        return max(ids) if ids else None
-
     # -------------------------------------------------------------- reading
 
     def read(self, schema=None) -> DataFrame | None:

@@ -35,9 +35,6 @@ _ALLOWED = {BIGINT: _INTEGER_TYPES, INT: _INTEGER_TYPES, STRING: ("STRING",)}
 _JSON_NULL = "VOID"
 USABLE = "_usable"
 
-# Columns of a raw log table.
-LOG_COLUMNS = ("log_offset", "record_value", "published_at")
-
 
 def _field_path(name: str) -> str:
     return "$." + name
