@@ -166,6 +166,17 @@ SELECT substr(imb, 6, 6) AS mailer_id, CAST(date_trunc('month', statement_gen_da
   count(*) AS pieces
 FROM ({_latest_sql("statement_gen_date")}) WHERE statement_gen_date IS NOT NULL GROUP BY 1, 2"""
 
+# DuckDB statement of the result of scan_dwell_by_zip.
+SCAN_DWELL_BY_ZIP_SQL = f"""
+WITH d AS (SELECT DISTINCT imb, delivery_scan_id, scan_datetime, scan_zipcode FROM ({_DISTINCT_SCANS_SQL})),
+n AS (SELECT scan_zipcode, scan_datetime,
+        lead(scan_datetime) OVER (PARTITION BY imb ORDER BY scan_datetime, delivery_scan_id) AS next_at
+      FROM d),
+h AS (SELECT scan_zipcode, (epoch_ms(next_at) - epoch_ms(scan_datetime)) / 3600000.0 AS hours
+      FROM n WHERE next_at IS NOT NULL)
+SELECT scan_zipcode, count(*) AS departures, avg(hours) AS avg_hours, max(hours) AS max_hours
+FROM h GROUP BY scan_zipcode"""
+
 # DuckDB statement of the result of scans_before_parent.
 SCANS_BEFORE_PARENT_SQL = f"""
 WITH s AS (SELECT delivery_scan_id, min(imb) AS imb, min(published_at) AS first_published
@@ -448,3 +459,25 @@ def scans_before_parent(spark: SparkSession, root: str) -> DataFrame:
     j = first.join(landed, mail.KEY, "left_anti").join(parent_first, mail.KEY, "left")
     keep = F.col("parent_published").isNull() | (F.col("parent_published") > F.col("first_published"))
     return j.where(keep).select(mail.SCAN_ID, mail.KEY, "first_published", "parent_published")
+
+
+def scan_dwell_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Per scanning ZIP, how long pieces stay there before their next scan.
+
+    Each piece's distinct scans are ordered by scan time (ties by id); the time
+    from a scan to the piece's next scan is a dwell at the first scan's ZIP. The
+    last scan of a piece has no dwell yet. ``departures`` counts dwells, with
+    their mean and largest length in hours.
+    """
+    s = _distinct_scans(spark, root).select(mail.KEY, mail.SCAN_ID, "scan_datetime", "scan_zipcode")
+    chunk = F.floor(to_epoch_millis("scan_datetime") / F.lit(TIME_CHUNK_MS))
+    s = with_previous(s, mail.KEY, ["scan_datetime", mail.SCAN_ID], ["scan_datetime", "scan_zipcode"], chunk)
+    dwell = s.where(F.col("prev_scan_datetime").isNotNull()).select(
+        F.col("prev_scan_zipcode").alias("scan_zipcode"),
+        hours_between("prev_scan_datetime", "scan_datetime").alias("hours"),
+    )
+    return dwell.groupBy("scan_zipcode").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.avg("hours").alias("avg_hours"),
+        F.max("hours").alias("max_hours"),
+    )

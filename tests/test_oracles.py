@@ -92,6 +92,7 @@ CASES = {
     "stream_sync_documents": (streams.stream_sync_documents, documents.SYNC_DOCUMENTS_SQL),
     "document_dates_to_day": (pieces.document_dates_to_day, pieces.DOCUMENT_DATES_TO_DAY_SQL),
     "diff_documents_vs_source": (documents.diff_documents_vs_source, documents.DIFF_DOCUMENTS_VS_SOURCE_SQL),
+    "scan_dwell_by_zip": (reports.scan_dwell_by_zip, reports.SCAN_DWELL_BY_ZIP_SQL),
 }
 
 
