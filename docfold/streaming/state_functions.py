@@ -1,0 +1,31 @@
+"""Keyed-state functions that run in Python workers next to the data.
+
+This module is pickled by value when a job uses it, so executors need pandas
+but not this package.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def latest_status_changes(key, batches, state):
+    """Keyed state per barcode: its highest scan id and that scan's status.
+
+    Emits one row when a micro-batch moves the barcode to a newer scan, with the
+    status it had before (if any) and the one it has now. Among copies of one id
+    the larger status text wins, so the result does not depend on arrival.
+    """
+    had = state.exists
+    best_id, best_status = state.get if had else (None, None)
+    new_id, new_status = best_id, best_status
+    for pdf in batches:
+        for scan_id, status in zip(pdf["scan_id"], pdf["status"]):
+            status = None if pd.isna(status) else status
+            if new_id is None or scan_id > new_id or (scan_id == new_id and (status or "") > (new_status or "")):
+                new_id, new_status = int(scan_id), status
+    if new_id is not None and (not had or new_id != best_id or new_status != best_status):
+        state.update((new_id, new_status))
+        yield pd.DataFrame(
+            {"imb": [key[0]], "old_status": [best_status], "new_status": [new_status], "had_status": [had]}
+        )
