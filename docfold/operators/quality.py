@@ -68,9 +68,9 @@ def find_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Exactly one row: the two row counts and target minus source."""
+    target_count = target.agg(F.count(F.lit(1))).scalar()
     s = source.agg(F.count(F.lit(1)).alias("source_count"))
-    t = target.agg(F.count(F.lit(1)).alias("target_count"))
-    return s.crossJoin(t).select(
+    return s.select("source_count", target_count.alias("target_count")).select(
         "source_count",
         "target_count",
         (F.col("target_count") - F.col("source_count")).alias("difference"),

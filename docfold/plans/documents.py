@@ -254,10 +254,8 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Pieces per final status (as stored), with pieces without scans as ``NO_SCANS``."""
     per_piece = latest_status(spark, root).select(F.coalesce("latest_status", F.lit("NO_SCANS")).alias("status"))
     counts = per_piece.groupBy("status").agg(F.count(F.lit(1)).alias("pieces"))
-    total = counts.agg(F.sum("pieces").alias("_total"))
-    return counts.crossJoin(total).select(
-        "status", "pieces", (F.col("pieces") / F.col("_total")).alias("share")
-    )
+    total = counts.agg(F.sum("pieces")).scalar()
+    return counts.select("status", "pieces", (F.col("pieces") / total).alias("share"))
 
 
 def sample_documents(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -410,10 +410,9 @@ def longest_scan_histories(spark: SparkSession, root: str, k: int = 20) -> DataF
 
 def hot_imbs(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Barcodes holding at least ``min_share`` of all distinct scans."""
-    total = mail.scans(spark, root).agg(F.count_distinct(mail.SCAN_ID).alias("_total"))
-    per = scan_counts(spark, root).crossJoin(total)
-    share = F.col("scans") / F.col("_total")
-    return per.where(share >= F.lit(min_share)).select(mail.KEY, "scans", share.alias("share"))
+    total = mail.scans(spark, root).agg(F.count_distinct(mail.SCAN_ID)).scalar()
+    share = F.col("scans") / total
+    return scan_counts(spark, root).where(share >= F.lit(min_share)).select(mail.KEY, "scans", share.alias("share"))
 
 
 def customer_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
