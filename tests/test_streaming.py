@@ -83,3 +83,17 @@ def test_mirror_resumes_and_keeps_highest_offset(spark, sf001, tmp_dir):
     got = store.read().select(*[n for n, _ in mail.SCAN_LOG_FIELDS])
     missing, extra = oracle.diff(got, oracle.duck(sf001), logs.MIRROR_DELIVERY_SCANS_SQL)
     assert not missing and not extra
+
+
+def test_continuous_sync_equals_batch_sync_in_small_batches(spark, sf001, tmp_dir):
+    from docfold.plans import documents
+
+    root = os.path.join(tmp_dir, "tables")
+    os.makedirs(root)
+    for table in (mail.PIECES, mail.SCANS, mail.DOCUMENTS):
+        os.symlink(f"{sf001}/{table}.parquet", os.path.join(root, f"{table}.parquet"))
+    _split_log(f"{sf001}/{mail.PIECE_LOG}.parquet", os.path.join(root, f"{mail.PIECE_LOG}.parquet"), 3, 0, 3)
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", os.path.join(root, f"{mail.SCAN_LOG}.parquet"), 4, 0, 4)
+    got = streams.stream_sync_documents(spark, root, max_files_per_trigger=2)
+    missing, extra = oracle.diff(got, oracle.duck(sf001), documents.SYNC_DOCUMENTS_SQL)
+    assert not missing and not extra
