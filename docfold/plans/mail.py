@@ -203,9 +203,13 @@ def scan_histories(scan_rows: DataFrame, structured: bool = False) -> DataFrame:
     """``imb, scans``: each barcode's distinct scans in arrival order.
 
     Elements are JSON texts, or with ``structured`` the stored sub-documents.
+    The fold shuffles the compact sub-documents; the text, whose repeated key
+    names would more than double the shuffled bytes, is written afterwards.
     """
-    element = scan_element_struct() if structured else scan_element_text()
-    return collect_children(scan_rows, KEY, SCAN_ID, element, "scans")
+    folded = collect_children(scan_rows, KEY, SCAN_ID, scan_element_struct(), "scans")
+    if structured:
+        return folded
+    return folded.withColumn("scans", F.transform("scans", lambda x: scan_element_text(x)))
 
 
 def scan_summaries(scan_rows: DataFrame) -> DataFrame:
@@ -217,9 +221,9 @@ def scan_summaries(scan_rows: DataFrame) -> DataFrame:
         latest=["delivery_status"],
         latest_nonnull=["forwarded_address"],
         maxima=[*SCAN_FLAGS, "return_start_date", "forward_start_date"],
-        element=scan_element_text(),
+        element=scan_element_struct(),
         name="scans",
-    )
+    ).withColumn("scans", F.transform("scans", lambda x: scan_element_text(x)))
     return out.select(
         KEY,
         "delivery_status",
