@@ -9,21 +9,35 @@ from __future__ import annotations
 import pandas as pd
 
 
+def _newer(cand_id, cand_status, best_id, best_status) -> bool:
+    if best_id is None:
+        return True
+    if cand_id != best_id:
+        return cand_id > best_id
+    return (cand_status or "") > (best_status or "")
+
+
 def latest_status_changes(key, batches, state):
     """Keyed state per barcode: its highest scan id and that scan's status.
 
     Emits one row when a micro-batch moves the barcode to a newer scan, with the
     status it had before (if any) and the one it has now. Among copies of one id
-    the larger status text wins, so the result does not depend on arrival.
+    the larger status text wins, so the result does not depend on arrival. Each
+    Arrow chunk is reduced with vectorised pandas operations, so a barcode with
+    very many scans in one micro-batch costs no Python loop over its rows and
+    only one chunk is in memory at a time.
     """
     had = state.exists
     best_id, best_status = state.get if had else (None, None)
     new_id, new_status = best_id, best_status
     for pdf in batches:
-        for scan_id, status in zip(pdf["scan_id"], pdf["status"]):
-            status = None if pd.isna(status) else status
-            if new_id is None or scan_id > new_id or (scan_id == new_id and (status or "") > (new_status or "")):
-                new_id, new_status = int(scan_id), status
+        if pdf.empty:
+            continue
+        top_id = pdf["scan_id"].max()
+        statuses = pdf.loc[pdf["scan_id"] == top_id, "status"].dropna()
+        top_status = statuses.max() if len(statuses) else None
+        if _newer(int(top_id), top_status, new_id, new_status):
+            new_id, new_status = int(top_id), top_status
     if new_id is not None and (not had or new_id != best_id or new_status != best_status):
         state.update((new_id, new_status))
         yield pd.DataFrame(
