@@ -227,7 +227,10 @@ def project_document(spark: SparkSession, root: str) -> DataFrame:
 
 def document_changelog_records(spark: SparkSession, root: str) -> DataFrame:
     """Each document as a keyed JSON record: ``imb_key`` and the whole document as ``value``."""
-    return to_changelog(mail.with_structured_scans(denormalize_mailpieces(spark, root)), mail.KEY, mail.DOCUMENT_COLS)
+    parents = mail.pieces_in_log_form(mail.pieces(spark, root))
+    children = mail.scans_in_log_form(mail.scans(spark, root))
+    docs = mail.build_documents(parents, children, structured=True)
+    return to_changelog(docs, mail.KEY, mail.DOCUMENT_COLS)
 
 
 def document_changelog(spark: SparkSession, root: str) -> DataFrame:
