@@ -35,6 +35,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # At most this many hot keys are broadcast as a list; more are joined with a shuffle.
 MAX_LISTED_HOT_KEYS = 10_000
 
+# Expected sampled rows of a key at the hot threshold when hot keys are looked for.
+HOT_KEY_SAMPLE_ROWS = 1_000
+
 _O = "_order"
 _E = "_element"
 _CHUNK = "_chunk"
@@ -107,16 +110,29 @@ def first_per_order(items: Column, order_field: str = _O) -> Column:
     return F.reverse(F.filter(tagged, lambda x: x.isNotNull()))
 
 
-def split_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_listed: int = MAX_LISTED_HOT_KEYS):
-    """(rows of ordinary keys, rows of hot keys or None): a key is hot with at least ``min_rows`` rows.
-
-    Counting rows per key is one cheap aggregation (partial counts per task,
-    then one number per key). At most ``max_listed`` hot keys are fetched and
-    broadcast as a list of known size; a longer list is joined with a shuffle
-    instead. Without hot keys the rows come back untouched.
+def split_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    min_rows: int,
+    max_listed: int = MAX_LISTED_HOT_KEYS,
+    seed: int = 17,
+):
+    """(rows of ordinary keys, rows of hot keys or None): a key is hot with about ``min_rows`` rows or more.
+
+    Keys are counted on a Bernoulli sample sized so that a key at the threshold
+    is expected about ``HOT_KEY_SAMPLE_ROWS`` times, and one at half of that
+    is already routed as hot, so the pre-pass shuffles a small fraction of the
+    key column. The sample only chooses the route: every row is folded, and
+    both routes give the same result, so a key routed either way is exact. At
+    most ``max_listed`` hot keys are fetched and broadcast as a list of known
+    size; a longer list is joined with a shuffle instead. Without hot keys the
+    rows come back untouched.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= min_rows).select(*keys)
+    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / min_rows)
+    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    cut = min_rows if fraction >= 1.0 else max(1.0, 0.5 * min_rows * fraction)
+    hot = counts.where(F.col("_rows") >= cut).select(*keys)
     listed = hot.limit(max_listed + 1).collect()
     if not listed:
         return df, None

@@ -162,3 +162,21 @@ def test_diff_collections(spark):
     act = spark.createDataFrame([("b", ["2", "1"]), ("c", []), ("d", None)], schema)
     got = {r["k"]: (r["change"], r["changed_fields"]) for r in diff_collections(exp, act, "k", ["v"]).collect()}
     assert got == {"a": ("missing", None), "b": ("changed", ["v"]), "c": ("changed", ["v"]), "d": ("extra", None)}
+
+
+def test_sampled_hot_key_routing_keeps_results_whole(spark):
+    from docfold.operators.aggregate import split_hot_keys
+
+    rows = spark.range(0, 40_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string")))
+        .alias("key"),
+        F.col("id"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"),
+    )
+    ordinary, hot = split_hot_keys(rows, ["key"], 5_000)
+    assert hot is not None and {r[0] for r in hot.select("key").distinct().collect()} == {"hot"}
+    assert ordinary.count() + hot.count() == 40_000
+    out = collect_children(rows, "key", "id", F.col("v"), "items", chunk_width=1_000, hot_key_rows=5_000)
+    got = {r[0]: r[1] for r in out.collect()}
+    assert len(got["hot"]) == 20_000 and got["hot"] == [f"v{i}" for i in range(0, 40_000, 2)]
+    assert sum(len(v) for v in got.values()) == 40_000
