@@ -1,8 +1,8 @@
 """Per-key compaction and child folding.
 
-All of these group on a business key only, so they are one hash exchange on
-that key, with Spark's partial (map-side) aggregation shrinking each key to one
-row per map task before the shuffle.
+The compactions group on a business key only: one hash exchange on that key,
+with Spark's partial (map-side) aggregation shrinking each key to one row per
+map task before the shuffle.
 
 "Latest" always means "highest value of an explicit order column", normally the
 source id, never the order rows happen to have in a DataFrame. Values are picked
@@ -11,8 +11,7 @@ same value on every run and in every micro-batch split.
 
 Child histories can be very uneven: one reused barcode may own a large share of
 all child rows. ``collect_children`` and ``summarize_children`` therefore first
-count rows per key (a cheap aggregation) and fold the few *hot* keys in two
-steps: the first groups by key *and* a range of the order column, so a hot key's
+count rows per key on a small sample and fold the few *hot* keys in two steps: the first groups by key *and* a range of the order column, so a hot key's
 rows are deduplicated and sorted by many tasks; the second only concatenates the
 sorted chunks. All other keys fold in a single shuffle.
 """
