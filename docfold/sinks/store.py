@@ -40,12 +40,18 @@ class DocumentStore:
         root: str,
         keys: Sequence[str] | str,
         version_col: str | None = None,
+        compact_every: int | None = None,
     ):
-        """``version_col``, when given, decides which copy of a key wins before commit order does."""
+        """``version_col``, when given, decides which copy of a key wins before commit order does.
+
+        With ``compact_every``, an upsert that leaves that many batches after the
+        newest snapshot folds them into a new snapshot, so reads stay bounded.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = as_list(keys)
         self.version_col = version_col
+        self.compact_every = compact_every
 
     # -------------------------------------------------------------- commits
 
@@ -111,7 +117,19 @@ class DocumentStore:
             return None
         folder = self._new_folder(BATCH)
         changes.write.parquet(folder)
-        return self._publish(BATCH, folder, batch_id)
+        seq = self._publish(BATCH, folder, batch_id)
+        if self.compact_every and self.pending_batches() >= self.compact_every:
+            self.compact()
+        return seq
+
+    def pending_batches(self) -> int:
+        """Batches committed after the newest snapshot."""
+        pending = 0
+        for c in reversed(self.commits()):
+            if c["kind"] == SNAPSHOT:
+                break
+            pending += 1
+        return pending
 
     # -------------------------------------------------------------- reading
 

@@ -102,3 +102,11 @@ def test_read_json_log_batch_and_stream_agree(spark, sf001, tmp_dir):
     runner.run_to_end(stream, os.path.join(tmp_dir, "ck"), output_mode="append", path=out)
     streamed = spark.read.parquet(out)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.select(*batch.columns).collect()))
+
+
+def test_store_compacts_after_a_number_of_batches(spark, tmp_dir):
+    store = DocumentStore(spark, os.path.join(tmp_dir, "store"), "k", compact_every=2)
+    for i in range(5):
+        store.upsert(spark.createDataFrame([(f"k{i % 3}", i)], "k string, v int"), batch_id=i)
+    assert store.pending_batches() == 1
+    assert {r["k"]: r["v"] for r in store.read().collect()} == {"k0": 3, "k1": 4, "k2": 2}
