@@ -134,27 +134,48 @@ class DocumentStore:
     # -------------------------------------------------------------- reading
 
     def read(self, schema=None) -> DataFrame | None:
-        """The current collection; None when nothing is committed yet."""
+        """The current collection; None when nothing is committed yet.
+
+        Batches after the newest snapshot are folded among themselves (the
+        latest commit per key wins, or the highest version). Snapshot rows of
+        keys those batches do not touch are kept by an anti-join, which Spark
+        can broadcast when the batches are small, so a read after a small
+        upsert does not regroup the whole collection.
+        """
         commits = self.commits()
         if not commits:
             return None
         last_snap = max((i for i, c in enumerate(commits) if c["kind"] == SNAPSHOT), default=None)
         start = last_snap if last_snap is not None else 0
-        parts = []
-        for c in commits[start:]:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            parts.append(reader.parquet(c["path"]).withColumn(_SEQ, F.lit(c["seq"])))
-        if len(parts) == 1:
-            return parts[0].drop(_SEQ)
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        cols = [c for c in union.columns if c != _SEQ and c not in self.keys]
+
+        def load(c: dict) -> DataFrame:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(c["path"])
+
+        snapshot = load(commits[start]) if last_snap is not None else None
+        batch_commits = commits[start + 1 :] if last_snap is not None else commits
+        if not batch_commits:
+            return snapshot
+        batches = None
+        for c in batch_commits:
+            part = load(c).withColumn(_SEQ, F.lit(c["seq"]))
+            batches = part if batches is None else batches.unionByName(part)
+        if snapshot is None:
+            return self._fold(batches)
+        touched = batches.select(*self.keys).distinct()
+        untouched = snapshot.join(touched, self.keys, "left_anti")
+        if self.version_col:
+            contenders = snapshot.join(touched, self.keys, "left_semi").withColumn(_SEQ, F.lit(commits[start]["seq"]))
+            batches = batches.unionByName(contenders)
+        folded = self._fold(batches)
+        return untouched.unionByName(folded.select(*untouched.columns))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the highest (version, commit) copy, whole."""
+        cols = [c for c in rows.columns if c != _SEQ and c not in self.keys]
         rank = [F.col(self.version_col).alias("_version")] if self.version_col else []
         newest = F.max(F.struct(*rank, F.col(_SEQ), *[F.col(c) for c in cols])).alias("_doc")
-        folded = union.groupBy(*self.keys).agg(newest)
+        folded = rows.groupBy(*self.keys).agg(newest)
         return folded.select(*self.keys, *[F.col("_doc").getField(c).alias(c) for c in cols])
 
     def compact(self, keep=None) -> int | None:
