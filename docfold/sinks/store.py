@@ -3,8 +3,10 @@
 Plain Parquet has no in-place update, so a collection is a sequence of commits:
 full *snapshots* and *batches* of replacement documents. Each commit writes its
 rows to a folder of its own and only then publishes a small commit file
-``_commits/<seq>``, so a reader never sees a half-written commit and a failed
-write leaves nothing visible. Reading takes the newest snapshot plus the batches
+``_commits/<seq>.<kind>.<batch id>.json``, so a reader never sees a
+half-written commit and a failed write leaves nothing visible. The file names
+alone tell where the newest snapshot is and which micro-batches are done, so
+only the commits since that snapshot are opened. Reading takes the newest snapshot plus the batches
 committed after it and keeps, per key, the document of the latest commit; that
 is a replace-whole-document upsert. Writing a new snapshot (``compact``) folds
 the batches in and can apply retention at the same time.
@@ -58,19 +60,34 @@ class DocumentStore:
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> list[dict]:
+    def _entries(self) -> list[tuple[int, str, int | None, str]]:
+        """(seq, kind, batch id, file name) of every commit, from the folder listing alone."""
         out = []
         for name in fs.list_files(self.spark, self._commit_dir()):
-            if name.endswith(".json"):
-                text = fs.read_text(self.spark, f"{self._commit_dir()}/{name}")
-                if text:
-                    out.append(json.loads(text))
-        return sorted(out, key=lambda c: c["seq"])
+            parts = name.split(".")
+            if len(parts) != 4 or parts[3] != "json" or not parts[0].isdigit():
+                continue
+            batch = None if parts[2] == "none" else int(parts[2])
+            out.append((int(parts[0]), parts[1], batch, name))
+        return sorted(out)
+
+    def _load(self, name: str) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
+
+    def commits(self, since_last_snapshot: bool = False) -> list[dict]:
+        """Commit entries in order; optionally only from the newest snapshot on."""
+        entries = self._entries()
+        if since_last_snapshot:
+            snaps = [i for i, e in enumerate(entries) if e[1] == SNAPSHOT]
+            entries = entries[snaps[-1] :] if snaps else entries
+        return [self._load(e[3]) for e in entries]
 
     def _publish(self, kind: str, folder: str, batch_id: int | None = None) -> int:
-        seq = (self.commits() or [{"seq": 0}])[-1]["seq"] + 1
+        entries = self._entries()
+        seq = (entries[-1][0] if entries else 0) + 1
         entry = {"seq": seq, "kind": kind, "path": folder, "batch_id": batch_id}
-        fs.write_text(self.spark, f"{self._commit_dir()}/{seq:012d}.json", json.dumps(entry))
+        name = f"{seq:012d}.{kind}.{'none' if batch_id is None else batch_id}.json"
+        fs.write_text(self.spark, f"{self._commit_dir()}/{name}", json.dumps(entry))
         return seq
 
     def _new_folder(self, kind: str) -> str:
@@ -111,9 +128,7 @@ class DocumentStore:
 
         With a ``batch_id`` that is already committed nothing is written.
         """
-        if batch_id is not None and any(
-            c["kind"] == BATCH and c["batch_id"] == batch_id for c in self.commits()
-        ):
+        if batch_id is not None and any(e[1] == BATCH and e[2] == batch_id for e in self._entries()):
             return None
         folder = self._new_folder(BATCH)
         changes.write.parquet(folder)
@@ -125,8 +140,8 @@ class DocumentStore:
     def pending_batches(self) -> int:
         """Batches committed after the newest snapshot."""
         pending = 0
-        for c in reversed(self.commits()):
-            if c["kind"] == SNAPSHOT:
+        for e in reversed(self._entries()):
+            if e[1] == SNAPSHOT:
                 break
             pending += 1
         return pending
@@ -142,18 +157,17 @@ class DocumentStore:
         can broadcast when the batches are small, so a read after a small
         upsert does not regroup the whole collection.
         """
-        commits = self.commits()
+        commits = self.commits(since_last_snapshot=True)
         if not commits:
             return None
-        last_snap = max((i for i, c in enumerate(commits) if c["kind"] == SNAPSHOT), default=None)
-        start = last_snap if last_snap is not None else 0
 
         def load(c: dict) -> DataFrame:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
             return reader.parquet(c["path"])
 
-        snapshot = load(commits[start]) if last_snap is not None else None
-        batch_commits = commits[start + 1 :] if last_snap is not None else commits
+        has_snapshot = commits[0]["kind"] == SNAPSHOT
+        snapshot = load(commits[0]) if has_snapshot else None
+        batch_commits = commits[1:] if has_snapshot else commits
         if not batch_commits:
             return snapshot
         batches = None
@@ -165,7 +179,7 @@ class DocumentStore:
         touched = batches.select(*self.keys).distinct()
         untouched = snapshot.join(touched, self.keys, "left_anti")
         if self.version_col:
-            contenders = snapshot.join(touched, self.keys, "left_semi").withColumn(_SEQ, F.lit(commits[start]["seq"]))
+            contenders = snapshot.join(touched, self.keys, "left_semi").withColumn(_SEQ, F.lit(commits[0]["seq"]))
             batches = batches.unionByName(contenders)
         folded = self._fold(batches)
         return untouched.unionByName(folded.select(*untouched.columns))
