@@ -97,3 +97,16 @@ def test_continuous_sync_equals_batch_sync_in_small_batches(spark, sf001, tmp_di
     got = streams.stream_sync_documents(spark, root, max_files_per_trigger=2)
     missing, extra = oracle.diff(got, oracle.duck(sf001), documents.SYNC_DOCUMENTS_SQL)
     assert not missing and not extra
+
+
+def test_state_partitions_fixed_for_a_new_checkpoint(spark, tmp_dir):
+    from docfold.streaming import runner
+
+    src = os.path.join(tmp_dir, "src")
+    spark.range(0, 500).selectExpr("id", "id % 7 AS k").write.parquet(src)
+    stream = spark.readStream.schema("id long, k long").parquet(src).groupBy("k").count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ck = os.path.join(tmp_dir, "ck")
+    runner.run_to_end(stream, ck, lambda batch, batch_id: None, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(p for p in os.listdir(os.path.join(ck, "state", "0")) if not p.startswith("_")) == ["0", "1", "2"]
