@@ -126,9 +126,12 @@ class DocumentStore:
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> int | None:
         """Replace or insert the documents in ``changes`` by key; others stay as they are.
 
-        With a ``batch_id`` that is already committed nothing is written.
+        With a ``batch_id`` that is already committed nothing is written; the
+        rows are still computed (into Spark's no-op sink), because a replayed
+        micro-batch must run for the stream's state to commit.
         """
         if batch_id is not None and any(e[1] == BATCH and e[2] == batch_id for e in self._entries()):
+            changes.write.format("noop").mode("overwrite").save()
             return None
         folder = self._new_folder(BATCH)
         changes.write.parquet(folder)

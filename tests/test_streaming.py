@@ -107,6 +107,21 @@ def test_state_partitions_fixed_for_a_new_checkpoint(spark, tmp_dir):
     stream = spark.readStream.schema("id long, k long").parquet(src).groupBy("k").count()
     before = spark.conf.get("spark.sql.shuffle.partitions")
     ck = os.path.join(tmp_dir, "ck")
-    runner.run_to_end(stream, ck, lambda batch, batch_id: None, state_partitions=3)
+    runner.run_to_end(stream, ck, lambda batch, batch_id: batch.count(), state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(p for p in os.listdir(os.path.join(ck, "state", "0")) if not p.startswith("_")) == ["0", "1", "2"]
+
+
+def test_replayed_batch_after_a_committed_upsert_resumes(spark, tmp_dir):
+    # A crash after the store commit but before the checkpoint commit replays the micro-batch:
+    # the store must skip the write yet still run the batch so the stream's state can commit.
+    from docfold.sinks.store import DocumentStore
+    from docfold.streaming import runner
+
+    src = os.path.join(tmp_dir, "src")
+    spark.range(0, 300).selectExpr("id", "CAST(id % 5 AS STRING) AS k").write.parquet(src)
+    store = DocumentStore(spark, os.path.join(tmp_dir, "store"), "k")
+    store.upsert(spark.createDataFrame([("0", 999)], "k string, n long"), batch_id=0)
+    stream = spark.readStream.schema("id long, k string").parquet(src).groupBy("k").count().withColumnRenamed("count", "n")
+    runner.run_to_end(stream, os.path.join(tmp_dir, "ck"), runner.upsert_into(store))
+    assert {r["k"]: r["n"] for r in store.read().collect()}["0"] == 999
