@@ -37,6 +37,9 @@ MAX_LISTED_HOT_KEYS = 10_000
 # Expected sampled rows of a key at the hot threshold when hot keys are looked for.
 HOT_KEY_SAMPLE_ROWS = 1_000
 
+# Pass as ``hot_keys`` when it is known that no key is hot.
+NO_HOT_KEYS = ()
+
 _O = "_order"
 _E = "_element"
 _CHUNK = "_chunk"
@@ -109,23 +112,20 @@ def first_per_order(items: Column, order_field: str = _O) -> Column:
     return F.reverse(F.filter(tagged, lambda x: x.isNotNull()))
 
 
-def split_hot_keys(
+def find_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     min_rows: int,
     max_listed: int = MAX_LISTED_HOT_KEYS,
     seed: int = 17,
-):
-    """(rows of ordinary keys, rows of hot keys or None): a key is hot with about ``min_rows`` rows or more.
+) -> DataFrame | None:
+    """Keys with about ``min_rows`` rows or more, or None when there are none.
 
     Keys are counted on a Bernoulli sample sized so that a key at the threshold
     is expected about ``HOT_KEY_SAMPLE_ROWS`` times, and one at half of that
-    is already routed as hot, so the pre-pass shuffles a small fraction of the
-    key column. The sample only chooses the route: every row is folded, and
-    both routes give the same result, so a key routed either way is exact. At
-    most ``max_listed`` hot keys are fetched and broadcast as a list of known
-    size; a longer list is joined with a shuffle instead. Without hot keys the
-    rows come back untouched.
+    is already reported, so the pre-pass shuffles a small fraction of the key
+    column. At most ``max_listed`` keys are fetched and returned as a small
+    table marked for broadcast; a longer list stays distributed.
     """
     fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / min_rows)
     sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
@@ -134,12 +134,32 @@ def split_hot_keys(
     hot = counts.where(F.col("_rows") >= cut).select(*keys)
     listed = hot.limit(max_listed + 1).collect()
     if not listed:
-        return df, None
+        return None
     if len(listed) <= max_listed:
-        flag = F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema).withColumn("_hot", F.lit(True)))
-    else:
-        flag = hot.withColumn("_hot", F.lit(True))
-    flagged = df.join(flag, list(keys), "left")
+        return F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema))
+    return hot
+
+
+def split_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    min_rows: int,
+    max_listed: int = MAX_LISTED_HOT_KEYS,
+    hot: DataFrame | None = None,
+):
+    """(rows of ordinary keys, rows of hot keys or None).
+
+    ``hot`` lists the hot keys when they are known already (for example from a
+    larger input that dominates the counts), or is ``NO_HOT_KEYS``; otherwise
+    ``find_hot_keys`` looks for them in ``df``. The choice only routes rows:
+    every row is folded, and both routes give the same result, so a key routed
+    either way is exact.
+    """
+    if hot is None:
+        hot = find_hot_keys(df, keys, min_rows, max_listed)
+    if not isinstance(hot, DataFrame):
+        return df, None
+    flagged = df.join(hot.withColumn("_hot", F.lit(True)), list(keys), "left")
     return flagged.where(F.col("_hot").isNull()).drop("_hot"), flagged.where(F.col("_hot")).drop("_hot")
 
 
@@ -155,6 +175,7 @@ def _chunked_fold(
     latest_nonnull: Sequence[str] = (),
     maxima: Sequence[str] = (),
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     order = F.col(order_col)
     base_cols = [F.col(k) for k in keys] + [order.alias(_O), F.floor(order / F.lit(chunk_width)).alias(_CHUNK)]
@@ -202,7 +223,7 @@ def _chunked_fold(
 
     if hot_key_rows is None:
         return two_steps(base)
-    ordinary, hot = split_hot_keys(base, keys, hot_key_rows)
+    ordinary, hot = split_hot_keys(base, keys, hot_key_rows, hot=hot_keys)
     if hot is None:
         return one_step(ordinary)
     return one_step(ordinary).unionByName(two_steps(hot))
@@ -217,6 +238,7 @@ def collect_children(
     dedup: bool = True,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Fold each key's child rows into one array in ``order_col`` order.
 
@@ -225,9 +247,12 @@ def collect_children(
     ``dedup`` each order value gives one element; copies of a row collapse, and
     if copies ever differ the smallest element wins, the same way on every run.
     With ``dedup=False`` repeated rows stay repeated. Keys with at least
-    ``hot_key_rows`` rows are folded in two steps (None: every key).
+    ``hot_key_rows`` rows are folded in two steps (None: every key); ``hot_keys``
+    gives those keys directly when they are already known.
     """
-    return _chunked_fold(df, as_list(keys), order_col, element, name, dedup, chunk_width, hot_key_rows=hot_key_rows)
+    return _chunked_fold(
+        df, as_list(keys), order_col, element, name, dedup, chunk_width, hot_key_rows=hot_key_rows, hot_keys=hot_keys
+    )
 
 
 def summarize_children(
@@ -242,6 +267,7 @@ def summarize_children(
     dedup: bool = True,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Latest values, maxima and the ordered child array of each key in one grouping.
 
@@ -261,6 +287,7 @@ def summarize_children(
         latest_nonnull=latest_nonnull,
         maxima=maxima,
         hot_key_rows=hot_key_rows,
+        hot_keys=hot_keys,
     )
 
 

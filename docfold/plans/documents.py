@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions.time import ntz_literal, to_epoch_millis
-from docfold.operators.aggregate import latest_by_key
+from docfold.operators.aggregate import DEFAULT_HOT_KEY_ROWS, NO_HOT_KEYS, find_hot_keys, latest_by_key
 from docfold.operators.quality import diff_collections, reconcile_counts as count_pair
 from docfold.operators.retention import DEFAULT_TTL_DAYS, is_live
 from docfold.operators.shape import business_key, find_documents, project_document as with_key_column
@@ -330,7 +330,13 @@ def _rebuilt_from_all_sources(spark: SparkSession, root: str, only: DataFrame |
     if only is not None:
         parents = parents.join(only, mail.KEY, "left_semi")
         children = children.join(only, mail.KEY, "left_semi")
-    return mail.to_stored_form(mail.build_documents(parents, children, structured=True))
+    # The landed scans dominate the counts, so hot barcodes are looked for there
+    # and the logs are not parsed a second time for the pre-pass.
+    landed = mail.scans(spark, root).where(F.col(mail.KEY).isNotNull())
+    hot = find_hot_keys(landed, [mail.KEY], DEFAULT_HOT_KEY_ROWS)
+    if hot is None:
+        hot = NO_HOT_KEYS
+    return mail.to_stored_form(mail.build_documents(parents, children, structured=True, hot_keys=hot))
 
 
 def upsert_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -199,14 +199,15 @@ def latest_pieces(parent_rows: DataFrame) -> DataFrame:
     return latest_by_key(parent_rows.select(*PIECE_COLS), KEY, PIECE_ID, cols)
 
 
-def scan_histories(scan_rows: DataFrame, structured: bool = False) -> DataFrame:
+def scan_histories(scan_rows: DataFrame, structured: bool = False, hot_keys: DataFrame | None = None) -> DataFrame:
     """``imb, scans``: each barcode's distinct scans in arrival order.
 
     Elements are JSON texts, or with ``structured`` the stored sub-documents.
     The fold shuffles the compact sub-documents; the text, whose repeated key
     names would more than double the shuffled bytes, is written afterwards.
+    ``hot_keys`` names the barcodes to fold in two steps when already known.
     """
-    folded = collect_children(scan_rows, KEY, SCAN_ID, scan_element_struct(), "scans")
+    folded = collect_children(scan_rows, KEY, SCAN_ID, scan_element_struct(), "scans", hot_keys=hot_keys)
     if structured:
         return folded
     return folded.withColumn("scans", F.transform("scans", lambda x: scan_element_text(x)))
@@ -235,14 +236,16 @@ def scan_summaries(scan_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(parent_rows: DataFrame, scan_rows: DataFrame, structured: bool = False) -> DataFrame:
+def build_documents(
+    parent_rows: DataFrame, scan_rows: DataFrame, structured: bool = False, hot_keys: DataFrame | None = None
+) -> DataFrame:
     """One document per barcode of the parents, in log form (times as epoch ms).
 
     Both inputs are in log form. Parents are compacted before the join and scans
     folded before it, so the join is one row to one row on ``imb``. With
     ``structured`` the scan history holds sub-documents instead of JSON texts.
     """
-    docs = denormalize(latest_pieces(parent_rows), scan_histories(scan_rows, structured), KEY, "scans")
+    docs = denormalize(latest_pieces(parent_rows), scan_histories(scan_rows, structured, hot_keys), KEY, "scans")
     return docs.select(
         KEY,
         PIECE_ID,

@@ -180,3 +180,14 @@ def test_sampled_hot_key_routing_keeps_results_whole(spark):
     got = {r[0]: r[1] for r in out.collect()}
     assert len(got["hot"]) == 20_000 and got["hot"] == [f"v{i}" for i in range(0, 40_000, 2)]
     assert sum(len(v) for v in got.values()) == 40_000
+
+
+def test_hot_keys_given_from_elsewhere_route_rows_exactly(spark):
+    from docfold.operators.aggregate import NO_HOT_KEYS
+
+    rows = spark.createDataFrame([("a", i, f"v{i}") for i in range(50)] + [("b", 99, "w")], "key string, id long, v string")
+    want = {"a": [f"v{i}" for i in range(50)], "b": ["w"]}
+    given = spark.createDataFrame([("a",)], "key string")
+    for hot in (given, NO_HOT_KEYS):
+        out = collect_children(rows, "key", "id", F.col("v"), "items", chunk_width=8, hot_keys=hot)
+        assert {r[0]: r[1] for r in out.collect()} == want
