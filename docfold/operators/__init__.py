@@ -1,11 +1,15 @@
 """Schema-generic DataFrame operators for relational-to-document denormalisation."""
 
 from docfold.operators.aggregate import (
+    NO_HOT_KEYS,
     collect_children,
     empty_to_null,
+    find_hot_keys,
+    first_per_order,
     latest_by_key,
     latest_value,
     max_by_key,
+    split_hot_keys,
     summarize_children,
 )
 from docfold.operators.denormalize import denormalize
@@ -19,6 +23,7 @@ from docfold.operators.quality import (
 )
 from docfold.operators.retention import expire, is_live
 from docfold.operators.schedule import expand_steps
+from docfold.operators.sequence import id_chunk, with_previous
 from docfold.operators.shape import (
     business_key,
     find_documents,
@@ -30,6 +35,7 @@ from docfold.operators.shape import (
 from docfold.operators.topk import head_rows, newest_rows, top_k
 
 __all__ = [
+    "NO_HOT_KEYS",
     "assign_ids",
     "bucket_of",
     "business_key",
@@ -42,9 +48,12 @@ __all__ = [
     "expire",
     "find_documents",
     "find_duplicate_keys",
+    "find_hot_keys",
     "find_orphans",
+    "first_per_order",
     "flags_to_boolean",
     "head_rows",
+    "id_chunk",
     "is_live",
     "label_by_rules",
     "latest_by_key",
@@ -54,6 +63,8 @@ __all__ = [
     "newest_rows",
     "project_document",
     "reconcile_counts",
+    "split_hot_keys",
     "summarize_children",
     "top_k",
+    "with_previous",
 ]
