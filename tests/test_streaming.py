@@ -125,3 +125,31 @@ def test_replayed_batch_after_a_committed_upsert_resumes(spark, tmp_dir):
     stream = spark.readStream.schema("id long, k string").parquet(src).groupBy("k").count().withColumnRenamed("count", "n")
     runner.run_to_end(stream, os.path.join(tmp_dir, "ck"), runner.upsert_into(store))
     assert {r["k"]: r["n"] for r in store.read().collect()}["0"] == 999
+
+
+def test_document_job_keeps_polling_with_a_processing_time_trigger(spark, sf001, tmp_dir):
+    import time
+
+    root = os.path.join(tmp_dir, "tables")
+    pieces_log = os.path.join(root, f"{mail.PIECE_LOG}.parquet")
+    scans_log = os.path.join(root, f"{mail.SCAN_LOG}.parquet")
+    _split_log(f"{sf001}/{mail.PIECE_LOG}.parquet", pieces_log, 2, 0, 1)
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", scans_log, 2, 0, 2)
+    store, started = streams.start_document_stream(
+        spark, root, os.path.join(tmp_dir, "work"), trigger={"processingTime": "1 second"}
+    )
+    try:
+        for q in started:
+            q.processAllAvailable()
+        first = store.read().count()
+        _split_log(f"{sf001}/{mail.PIECE_LOG}.parquet", pieces_log, 2, 1, 2)
+        time.sleep(1)
+        for q in started:
+            q.processAllAvailable()
+    finally:
+        for q in started:
+            q.stop()
+    final = store.read().select(*mail.DOCUMENT_COLS)
+    assert final.count() > first
+    missing, extra = oracle.diff(final, oracle.duck(sf001), streams.STREAM_DENORMALIZE_MAILPIECES_SQL)
+    assert not missing and not extra
