@@ -23,14 +23,15 @@ _MODULES = (documents, pieces, logs, quality, reports, streams, risk)
 def jobs() -> dict:
     """Every public plan function whose first parameters are (spark, root) and that returns a batch result.
 
-    Stream builders (``*_stream``) and runners (``run_*``) are parts of jobs, not jobs.
+    Stream builders (``*_stream``), starters (``start_*``) and runners (``run_*``)
+    are parts of jobs, not jobs.
     """
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if name.endswith("_stream") or name.startswith("run_"):
+            if name.endswith("_stream") or name.startswith(("run_", "start_")):
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "root"]:
