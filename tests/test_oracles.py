@@ -154,3 +154,24 @@ def test_hot_barcode_path_matches_on_real_tables(spark, sf001, duck_sf001):
     ).withColumns({c: F.col(c).cast("int") for c in ("is_returned", "is_forwarded")})
     missing, extra = oracle.diff(summary, duck_sf001, pieces.SUMMARIZE_SCANS_SQL)
     assert not missing and not extra
+
+
+def test_parameters_other_than_the_defaults(spark, sf001, duck_sf001):
+    cases = [
+        (logs.head_scan_log(spark, sf001, n=None), "SELECT log_offset, record_value, published_at FROM scan_records"),
+        (quality.newest_mailpieces(spark, sf001, n=3),
+         "SELECT DISTINCT * FROM mailpieces ORDER BY mailpiece_id DESC LIMIT 3"),
+        (quality.id_bucket_counts(spark, sf001, modulus=7),
+         "SELECT mailpiece_id % 7 AS cohort, count(DISTINCT mailpiece_id) AS pieces FROM mailpieces GROUP BY 1"),
+        (logs.incremental_scan_delivery_scans(spark, sf001, after=100, until=900),
+         "SELECT * FROM delivery_scans WHERE delivery_scan_id > 100 AND delivery_scan_id <= 900"),
+        (reports.hot_imbs(spark, sf001, min_share=0.0005),
+         "WITH t AS (SELECT count(DISTINCT delivery_scan_id) AS n FROM delivery_scans), "
+         "c AS (SELECT imb, count(DISTINCT delivery_scan_id) AS scans FROM delivery_scans WHERE imb IS NOT NULL "
+         "GROUP BY imb) SELECT imb, scans, scans / t.n AS share FROM c, t WHERE scans / t.n >= 0.0005"),
+        (documents.find_document_by_imb(spark, sf001, imb="no such barcode"),
+         f"SELECT * FROM ({documents.FIND_DOCUMENT_BY_IMB_SQL}) WHERE imb = 'no such barcode'"),
+    ]
+    for df, sql in cases:
+        missing, extra = oracle.diff(df, duck_sf001, sql)
+        assert not missing and not extra, sql
