@@ -175,3 +175,20 @@ def test_parameters_other_than_the_defaults(spark, sf001, duck_sf001):
     for df, sql in cases:
         missing, extra = oracle.diff(df, duck_sf001, sql)
         assert not missing and not extra, sql
+
+
+def test_other_points_in_time(spark, sf001, duck_sf001):
+    when = "2026-10-01 00:00:00"
+    default = "2026-12-01 00:00:00"
+    cases = [
+        (documents.expire_documents(spark, sf001, as_of=when), documents.EXPIRE_DOCUMENTS_SQL),
+        (documents.rebuild_document_collection(spark, sf001, as_of=when), documents.REBUILD_DOCUMENT_COLLECTION_SQL),
+        (documents.reconcile_counts(spark, sf001, as_of=when), documents.RECONCILE_COUNTS_SQL),
+        (reports.undelivered_past_sla(spark, sf001, as_of=when), reports.UNDELIVERED_PAST_SLA_SQL),
+        (logs.scans_in_window(spark, sf001, start="2026-07-01 00:00:00", end="2026-07-02 12:00:00"),
+         logs.SCANS_IN_WINDOW_SQL.replace("2026-11-01 00:00:00", "2026-07-01 00:00:00").replace(
+             "2026-11-08 00:00:00", "2026-07-02 12:00:00")),
+    ]
+    for df, sql in cases:
+        missing, extra = oracle.diff(df, duck_sf001, sql.replace(default, when))
+        assert not missing and not extra, sql[:80]
