@@ -156,8 +156,7 @@ def _scanner(spark: SparkSession, items: pd.DataFrame, window: int):
     return scan
 
 
-@F.pandas_udf(HITS)
-def _joined(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
+def _join_hits(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for a, b in zip(one.itertuples(index=False), two.itertuples(index=False), strict=True):
         spans = [*zip(a.starts, a.ends, strict=True), *zip(b.starts, b.ends, strict=True)]
@@ -190,7 +189,7 @@ def find_passages(
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == k).toPandas()
         hits = _scanner(spark, part, window_words)(F.col(text))
         if k:
-            hits = _joined(F.col(out), hits)
+            hits = F.pandas_udf(_join_hits, HITS)(F.col(out), hits)
         docs = docs.withColumn(out, hits)
         if k < parts - 1:
             docs = stored(spark, docs, "passages")
