@@ -130,7 +130,7 @@ class Lexicon:
 
 
 def features(text: str | None, lexicon: Lexicon) -> tuple[list[float], list[str]]:
-    """([abusive, misspelled, quoted] as log counts, terms matched with an edit)."""
+    """([abusive, of these misspelled, quoted] as log counts, terms matched with an edit)."""
     text = (text or "").lower()
     hits = lexicon.hits(WORD.findall(text))
     if not hits:
@@ -144,10 +144,8 @@ def features(text: str | None, lexicon: Lexicon) -> tuple[list[float], list[str]
             if len(QUOTES.findall(before)) % 2 and QUOTES.search(after):
                 quoted += 1
                 continue
-        if edits:
-            misspelled += 1
-        else:
-            abusive += 1
+        abusive += 1
+        misspelled += edits
     return [float(np.log1p(n)) for n in (abusive, misspelled, quoted)], [t for _, t, e in hits if e]
 
 
