@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from docfold.llm.links import stored
 
 KEY_RANGES = 4096
+# The plan has one row for each source. Up to this many it is sent to all tasks; more are joined by a shuffle.
+SENT_SOURCES = 50_000
 SEED = 42
 
 
@@ -95,7 +97,8 @@ def mixing_plan(
     cut = inner.where("start <= rest and rest < start + tied").select(
         "source", F.col("key").alias("cut_key"), ((F.col("rest") - F.col("start")) / F.col("tied")).alias("cut_share")
     )
-    return _same_source(plan.drop("rest"), cut, "left")
+    plan = stored(spark, _same_source(plan.drop("rest"), cut, "left"), "mixing")
+    return F.broadcast(plan) if plan.count() <= SENT_SOURCES else plan
 
 
 def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
