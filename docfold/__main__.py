@@ -39,9 +39,12 @@ def jobs() -> dict:
     return dict(sorted(found.items()))
 
 
-def _value(text: str):
+def _value(text: str, kind: str):
+    """A parameter's value; text parameters such as barcodes keep their digits as they are."""
     if text.lower() in ("none", "null"):
         return None
+    if kind.startswith("str"):
+        return text
     for cast in (int, float):
         try:
             return cast(text)
@@ -75,7 +78,8 @@ def main(argv=None) -> int:
     from docfold.session import build_session
 
     spark = SparkSession.getActiveSession() or build_session()
-    result = available[args.job](spark, args.root, **{k: _value(v) for k, v in params.items()})
+    kinds = {k: str(p.annotation) for k, p in inspect.signature(available[args.job]).parameters.items()}
+    result = available[args.job](spark, args.root, **{k: _value(v, kinds.get(k, "")) for k, v in params.items()})
     if args.out:
         result.write.parquet(args.out)
     else:

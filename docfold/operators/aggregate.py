@@ -31,7 +31,8 @@ DEFAULT_CHUNK_WIDTH = 1 << 16
 # A key with at least this many child rows is folded in two steps.
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# At most this many hot keys are broadcast as a list; more are joined with a shuffle.
+# Where very many keys are large, only those with more than this part of all rows are
+# split: at most this many keys can be, so their list is always small.
 MAX_LISTED_HOT_KEYS = 10_000
 
 # Expected sampled rows of a key at the hot threshold when hot keys are looked for.
@@ -124,8 +125,10 @@ def find_hot_keys(
     Keys are counted on a Bernoulli sample sized so that a key at the threshold
     is expected about ``HOT_KEY_SAMPLE_ROWS`` times, and one at half of that
     is already reported, so the pre-pass shuffles a small fraction of the key
-    column. At most ``max_listed`` keys are fetched and returned as a small
-    table marked for broadcast; a longer list stays distributed.
+    column. If more than ``max_listed`` keys are that large, those with at least
+    one in ``max_listed`` of all sampled rows are returned: no more keys than that
+    can be, and the others fit in an ordinary partition. The result is a small
+    table marked for broadcast.
     """
     fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / min_rows)
     sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
@@ -135,9 +138,12 @@ def find_hot_keys(
     listed = hot.limit(max_listed + 1).collect()
     if not listed:
         return None
-    if len(listed) <= max_listed:
-        return F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema))
-    return hot
+    if len(listed) > max_listed:
+        share = sampled.count() / max_listed
+        listed = counts.where(F.col("_rows") >= share).select(*keys).collect()
+        if not listed:
+            return None
+    return F.broadcast(df.sparkSession.createDataFrame(listed, hot.schema))
 
 
 def split_hot_keys(
@@ -208,7 +214,8 @@ def _chunked_fold(
         return finish(rows.groupBy(*keys).agg(*partial), dedup)
 
     def two_steps(rows: DataFrame) -> DataFrame:
-        chunks = rows.groupBy(*keys, _CHUNK).agg(*partial)
+        # Dealt out by range, also where the rows already lie together by key.
+        chunks = rows.repartition(*keys, _CHUNK).groupBy(*keys, _CHUNK).agg(*partial)
         if element is not None and dedup:
             chunks = chunks.withColumn(_ITEMS, first_per_order(F.col(_ITEMS)))
         merge = [F.max("_l_" + c).alias("_l_" + c) for c in latest]

@@ -78,10 +78,10 @@ FROM (SELECT DISTINCT imb FROM mailpieces WHERE imb IS NOT NULL) p LEFT JOIN las
 # DuckDB statement of the result of status_distribution.
 STATUS_DISTRIBUTION_SQL = """
 WITH last AS (
-  SELECT imb, arg_max(delivery_status, delivery_scan_id) AS s
+  SELECT imb, arg_max({'s': delivery_status}, delivery_scan_id) AS s
   FROM delivery_scans WHERE imb IS NOT NULL GROUP BY imb),
 p AS (SELECT DISTINCT imb FROM mailpieces WHERE imb IS NOT NULL),
-j AS (SELECT coalesce(s, 'NO_SCANS') AS status FROM p LEFT JOIN last USING (imb))
+j AS (SELECT CASE WHEN last.imb IS NULL THEN 'NO_SCANS' ELSE s.s END AS status FROM p LEFT JOIN last ON p.imb = last.imb)
 SELECT status, count(*) AS pieces, count(*) / (SELECT count(*) FROM j) AS share FROM j GROUP BY status"""
 
 # DuckDB statement of the result of document_ids.
@@ -255,7 +255,10 @@ def latest_status(spark: SparkSession, root: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Pieces per final status (as stored), with pieces without scans as ``NO_SCANS``."""
-    per_piece = latest_status(spark, root).select(F.coalesce("latest_status", F.lit("NO_SCANS")).alias("status"))
+    scanned = mail.scans(spark, root).select(mail.KEY).where(F.col(mail.KEY).isNotNull()).distinct()
+    scanned = scanned.withColumn("_scanned", F.lit(True))
+    status = F.when(F.col("_scanned"), F.col("latest_status")).otherwise("NO_SCANS")
+    per_piece = latest_status(spark, root).join(scanned, mail.KEY, "left").select(status.alias("status"))
     counts = per_piece.groupBy("status").agg(F.count(F.lit(1)).alias("pieces"))
     total = counts.agg(F.sum("pieces")).scalar()
     return counts.select("status", "pieces", (F.col("pieces") / total).alias("share"))

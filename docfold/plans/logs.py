@@ -19,6 +19,9 @@ from docfold.sources.layout import append_rows, write_clustered
 from docfold.sources.tables import incremental_scan, table_path
 from docfold.streaming import runner
 
+# Rows of a clustered file of a large table, a few hundred MB.
+CLUSTERED_FILE_ROWS = 10_000_000
+
 # Default window of scans_in_window: the first week of November 2026.
 DEFAULT_WINDOW = ("2026-11-01 00:00:00", "2026-11-08 00:00:00")
 
@@ -354,8 +357,9 @@ def append_typed_scans(spark: SparkSession, root: str) -> DataFrame:
 def write_scans_clustered(spark: SparkSession, root: str, num_files: int | None = None) -> DataFrame:
     """Rewrite the scan table clustered by (scan_datetime, delivery_scan_id); return it read back."""
     folder = new_work_dir(spark, "scans-clustered")
-    n = num_files or spark.sparkContext.defaultParallelism
-    write_clustered(mail.scans(spark, root), folder, "scan_datetime", mail.SCAN_ID, n)
+    scans = mail.scans(spark, root)
+    n = num_files or max(spark.sparkContext.defaultParallelism, scans.count() // CLUSTERED_FILE_ROWS)
+    write_clustered(scans, folder, "scan_datetime", mail.SCAN_ID, n)
     return spark.read.parquet(folder)
 
 

@@ -203,6 +203,8 @@ def scan_facts(spark: SparkSession, root: str) -> DataFrame:
     s = mail.scans(spark, root).where(F.col(mail.KEY).isNotNull())
     return s.groupBy(mail.KEY).agg(
         F.min(F.when(_delivered(), F.col("scan_datetime"))).alias("first_delivered_at"),
+        F.max(F.coalesce(_delivered(), F.lit(False))).alias("delivered"),
+        F.lit(True).alias("scanned"),
         F.min("scan_datetime").alias("first_scan_at"),
         F.max(F.col("is_returned") == 1).alias("any_returned"),
         F.max(F.col("is_forwarded") == 1).alias("any_forwarded"),
@@ -217,12 +219,12 @@ def _pieces_with_facts(spark: SparkSession, root: str, cols) -> DataFrame:
 def sla_outcome_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each piece's outcome against its delivery SLA, by the first matching rule."""
     j = _pieces_with_facts(spark, root, ["delivery_sla_date"])
-    has_scans = F.col("first_scan_at").isNotNull()
+    has_scans = F.coalesce("scanned", F.lit(False))
     outcome = label_by_rules(
         [
             ("NO_SCANS", ~has_scans),
             ("DELIVERED_ON_TIME", F.coalesce(F.col("first_delivered_at") <= F.col("delivery_sla_date"), F.lit(False))),
-            ("DELIVERED_LATE", F.col("first_delivered_at").isNotNull()),
+            ("DELIVERED_LATE", F.coalesce("delivered", F.lit(False))),
             ("RETURNED", F.coalesce(F.col("any_returned"), F.lit(False))),
             ("FORWARDED", F.coalesce(F.col("any_forwarded"), F.lit(False))),
         ],
@@ -240,7 +242,7 @@ def expected_scan_schedule(spark: SparkSession, root: str, steps: int = 6, every
 def sla_compliance_by_mailer(spark: SparkSession, root: str) -> DataFrame:
     """Per mailer: pieces, delivered pieces, on-time pieces and the on-time share."""
     j = _pieces_with_facts(spark, root, ["delivery_sla_date"])
-    delivered = F.col("first_delivered_at").isNotNull()
+    delivered = F.coalesce("delivered", F.lit(False))
     on_time = delivered & F.coalesce(F.col("first_delivered_at") <= F.col("delivery_sla_date"), F.lit(False))
     agg = j.groupBy(mailer_id(mail.KEY).alias("mailer_id")).agg(
         F.count(F.lit(1)).alias("pieces"),
@@ -325,9 +327,10 @@ def out_of_order_scans(spark: SparkSession, root: str) -> DataFrame:
 def scan_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often each normalised status follows another within a piece, by arrival order."""
     s = _distinct_scans(spark, root).select(mail.KEY, mail.SCAN_ID, normalize_status("delivery_status").alias("status"))
-    s = with_previous(s, mail.KEY, [mail.SCAN_ID], ["status"], id_chunk(mail.SCAN_ID, DEFAULT_CHUNK_WIDTH))
+    s = s.withColumn("_scan", F.lit(1))
+    s = with_previous(s, mail.KEY, [mail.SCAN_ID], ["status", "_scan"], id_chunk(mail.SCAN_ID, DEFAULT_CHUNK_WIDTH))
     return (
-        s.where(F.col("prev_status").isNotNull())
+        s.where(F.col("prev__scan").isNotNull())
         .groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
@@ -418,9 +421,9 @@ def hot_imbs(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFra
 def customer_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: pieces sent, delivered, returned and forwarded."""
     j = _pieces_with_facts(spark, root, ["cust_id"])
-    return j.groupBy("cust_id").agg(
+    return j.where(F.col("cust_id").isNotNull()).groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("pieces"),
-        F.count_if(F.col("first_delivered_at").isNotNull()).alias("delivered"),
+        F.count_if(F.coalesce("delivered", F.lit(False))).alias("delivered"),
         F.count_if(F.coalesce(F.col("any_returned"), F.lit(False))).alias("returned"),
         F.count_if(F.coalesce(F.col("any_forwarded"), F.lit(False))).alias("forwarded"),
     )
@@ -435,10 +438,10 @@ def monthly_mailer_volume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_pieces_per_zip(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct barcodes per scanning ZIP (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_pieces_per_zip(spark: SparkSession, root: str, buckets_log2: int = 14) -> DataFrame:
+    """Approximate distinct barcodes per scanning ZIP (HyperLogLog sketches, nearly exact for small counts)."""
     s = mail.scans(spark, root).where(F.col(mail.KEY).isNotNull())
-    return s.groupBy("scan_zipcode").agg(F.approx_count_distinct(mail.KEY, rsd).alias("pieces"))
+    return s.groupBy("scan_zipcode").agg(F.hll_sketch_estimate(F.hll_sketch_agg(mail.KEY, buckets_log2)).alias("pieces"))
 
 
 def scans_before_parent(spark: SparkSession, root: str) -> DataFrame:

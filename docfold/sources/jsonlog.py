@@ -65,9 +65,12 @@ def record_checks(value, fields: Sequence[tuple[str, str]], parsed=None) -> tupl
     """
     text = as_col(value)
     v = as_col(parsed) if parsed is not None else F.try_parse_json(text)
-    trimmed = F.trim(text)
     schema = F.schema_of_variant(v)
-    shape_ok = v.isNotNull() & trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+    # The parser stops after the first value. Where something follows a closing brace, the
+    # text has to be the only element of an array as well.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.when(text.rlike(r"\}\s*\S"), F.schema_of_variant(listed).startswith("ARRAY") & F.variant_get(listed, "$[1]", "variant").isNull())
+    shape_ok = v.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & F.coalesce(alone, text.rlike(r"^[^}]*\}\s*$"))
     per_field = schema.startswith(F.lit("OBJECT"))
     values: dict[str, Column] = {}
     for name, kind in fields:
