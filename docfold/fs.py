@@ -93,6 +93,10 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(_path(spark, src), _path(spark, dst)))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    _fs(spark, path).delete(_path(spark, path), True)
+
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a folder as is, a single file as a glob.

@@ -17,9 +17,10 @@ from docfold.operators.quality import diff_collections, reconcile_counts as coun
 from docfold.operators.retention import DEFAULT_TTL_DAYS, is_live
 from docfold.operators.shape import business_key, find_documents, project_document as with_key_column
 from docfold.plans import mail
+from docfold.plans.sync import poll_sources, target_store
 from docfold.plans.logs import USABLE_PIECE_RECORDS_SQL, USABLE_SCAN_RECORDS_SQL
 from docfold.session import new_work_dir
-from docfold.sources.tables import table_path
+from docfold.sources.tables import read_table, table_path
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
 
@@ -292,23 +293,43 @@ def document_ids(spark: SparkSession, root: str) -> DataFrame:
     return business_key(docs, [mail.KEY], "doc_id").select("doc_id", mail.KEY)
 
 
-def _store(spark: SparkSession, label: str) -> DocumentStore:
-    return DocumentStore(spark, new_work_dir(spark, label), mail.KEY)
+def _collection(spark: SparkSession, root: str, target: str | None) -> DocumentStore:
+    """The collection in ``target``, or in a new folder; it starts as the stored documents in ``root``."""
+    store = target_store(spark, target or new_work_dir(spark, "documents"))
+    if not store.commits():
+        store.adopt(table_path(root, mail.DOCUMENTS))
+    return store
 
 
 def _as_text(store: DocumentStore) -> DataFrame:
     return mail.stored_scans_as_text(store.read()).select(*mail.DOCUMENT_COLS)
 
 
-def expire_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def expire_documents(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
     """Rewrite the target without documents past their 90-day retention at ``as_of``."""
-    store = _store(spark, "documents")
-    store.adopt(table_path(root, mail.DOCUMENTS))
+    store = _collection(spark, root, target)
     store.compact(keep=is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
     return _as_text(store)
 
 
-def rebuild_document_collection(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def compact_document_collection(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Fold the document batches written since the last snapshot into a new one, retention applied.
+
+    Of a barcode's documents the one of the highest batch wins whole, and of copies
+    within a batch the last written.
+    """
+    batches = read_table(spark, root, mail.DOCUMENT_BATCHES).where(F.col(mail.KEY).isNotNull())
+    order = F.struct("batch_id", "change_id")
+    newest = batches.groupBy(mail.KEY).agg(F.max_by(F.struct(*mail.DOCUMENT_COLS), order).alias("d")).select("d.*")
+    folder = new_work_dir(spark, "newest-documents")
+    newest.write.parquet(folder)
+    store = _collection(spark, root, target)
+    keep = is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of))
+    store.merge(spark.read.schema(newest.schema).parquet(folder), keep=keep)
+    return _as_text(store)
+
+
+def rebuild_document_collection(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
     """Rebuild the target from the landed tables alone, stored form, retention applied.
 
     The collection goes to a new folder and becomes current only once complete.
@@ -316,23 +337,20 @@ def rebuild_document_collection(spark: SparkSession, root: str, as_of=None) -> D
     parents = mail.pieces_in_log_form(mail.pieces(spark, root))
     children = mail.scans_in_log_form(mail.scans(spark, root))
     docs = mail.to_stored_form(mail.build_documents(parents, children, structured=True))
-    store = _store(spark, "documents")
+    store = target_store(spark, target or new_work_dir(spark, "documents"))
     store.write_snapshot(docs.where(is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of))))
     return _as_text(store)
 
 
-def _rebuilt_from_all_sources(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
+def _rebuilt_from_all_sources(spark: SparkSession, root: str, only: DataFrame) -> DataFrame:
     """Documents over landed rows and usable log records, one row per id.
 
-    With ``only`` (a set of barcodes), the rows are cut to those barcodes after
-    the per-id deduplication and before the aggregations, so rebuilding a few
-    documents does not aggregate the whole history.
+    The rows are cut to the barcodes in ``only`` after the per-id deduplication
+    and before the aggregations, so rebuilding a few documents does not aggregate
+    the whole history.
     """
-    parents = mail.all_piece_sources(spark, root)
-    children = mail.all_scan_sources(spark, root)
-    if only is not None:
-        parents = parents.join(only, mail.KEY, "left_semi")
-        children = children.join(only, mail.KEY, "left_semi")
+    parents = mail.all_piece_sources(spark, root).join(only, mail.KEY, "left_semi")
+    children = mail.all_scan_sources(spark, root).join(only, mail.KEY, "left_semi")
     # The landed scans dominate the counts, so hot barcodes are looked for there
     # and the logs are not parsed a second time for the pre-pass.
     landed = mail.scans(spark, root).where(F.col(mail.KEY).isNotNull())
@@ -342,7 +360,7 @@ def _rebuilt_from_all_sources(spark: SparkSession, root: str, only: DataFrame |
     return mail.to_stored_form(mail.build_documents(parents, children, structured=True, hot_keys=hot))
 
 
-def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
+def upsert_documents(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replace or add the documents of the pieces changed on the parent log.
 
     Each changed barcode gets a document rebuilt from the landed tables and the
@@ -356,23 +374,22 @@ def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     fresh = _rebuilt_from_all_sources(spark, root, only=changed)
-    store = _store(spark, "documents")
-    store.adopt(table_path(root, mail.DOCUMENTS))
+    store = _collection(spark, root, target)
     store.upsert(fresh.select(*mail.DOCUMENT_COLS))
     return _as_text(store)
 
 
-def sync_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Bring the stale target up to date from the landed tables and logs, then expire.
+def sync_documents(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Bring the target up to date from the landed tables and logs, then expire.
 
-    Every barcode with a source parent gets a rebuilt document that replaces the
-    stored one; stored documents of other barcodes stay (deletes are not carried).
-    The merge and the retention are one new snapshot of the collection.
+    The first sync of a target rebuilds the document of every barcode with a source
+    parent. Later ones read only rows above the marks saved with the documents and
+    rebuild only the barcodes these name. Stored documents of other barcodes stay
+    (deletes are not carried). Unusable log records go to the target's quarantine.
     """
-    fresh = _rebuilt_from_all_sources(spark, root)
-    store = _store(spark, "documents")
-    store.adopt(table_path(root, mail.DOCUMENTS))
-    store.merge(fresh.select(*mail.DOCUMENT_COLS), keep=is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of)))
+    target = target or new_work_dir(spark, "sync")
+    store = _collection(spark, root, target)
+    poll_sources(spark, root, target, _as_of(as_of))
     return _as_text(store)
 
 

@@ -32,6 +32,7 @@ SCANS = "delivery_scans"
 PIECE_LOG = "mailpiece_records"
 SCAN_LOG = "scan_records"
 DOCUMENTS = "mail_documents"
+DOCUMENT_BATCHES = "document_batches"
 
 ADDRESS_COLS = ["address_line_1", "address_line_2", "city", "state", "zip_code"]
 PIECE_DATES = ["statement_gen_date", "print_sla_date", "delivery_sla_date"]

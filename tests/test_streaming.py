@@ -118,13 +118,29 @@ def test_replayed_batch_after_a_committed_upsert_resumes(spark, tmp_dir):
     from docfold.sinks.store import DocumentStore
     from docfold.streaming import runner
 
-    src = os.path.join(tmp_dir, "src")
+    src, ck = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "ck")
     spark.range(0, 300).selectExpr("id", "CAST(id % 5 AS STRING) AS k").write.parquet(src)
     store = DocumentStore(spark, os.path.join(tmp_dir, "store"), "k")
-    store.upsert(spark.createDataFrame([("0", 999)], "k string, n long"), batch_id=0)
     stream = spark.readStream.schema("id long, k string").parquet(src).groupBy("k").count().withColumnRenamed("count", "n")
-    runner.run_to_end(stream, os.path.join(tmp_dir, "ck"), runner.upsert_into(store))
-    assert {r["k"]: r["n"] for r in store.read().collect()}["0"] == 999
+    runner.run_to_end(stream, ck, runner.upsert_into(store))
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    runner.run_to_end(stream, ck, runner.upsert_into(store))
+    assert len(store.commits()) == 1
+    assert {r["k"]: r["n"] for r in store.read().collect()} == {str(k): 60 for k in range(5)}
+
+
+def test_a_new_checkpoint_on_an_old_target_is_no_replay(spark, tmp_dir):
+    from docfold.sinks.store import DocumentStore
+    from docfold.streaming import runner
+
+    store = DocumentStore(spark, os.path.join(tmp_dir, "store"), "k")
+    for i in range(2):
+        src = os.path.join(tmp_dir, f"src{i}")
+        spark.createDataFrame([("a", i), (f"only{i}", i)], "k string, n int").write.parquet(src)
+        stream = spark.readStream.schema("k string, n int").parquet(src)
+        runner.run_to_end(stream, os.path.join(tmp_dir, f"ck{i}"), runner.upsert_into(store), output_mode="append")
+    assert {r["k"]: r["n"] for r in store.read().collect()} == {"a": 1, "only0": 0, "only1": 1}
 
 
 def test_document_job_keeps_polling_with_a_processing_time_trigger(spark, sf001, tmp_dir):
