@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold import fs
 from docfold.functions.time import ntz_literal
 from docfold.operators.ids import assign_ids
 from docfold.operators.quality import check_columns
@@ -334,24 +335,32 @@ SCAN_MAX_LEN = {mail.KEY: 31, "scan_zipcode": 11, "delivery_status": 20, "forwar
 SCAN_BITS = {"is_returned": (0, 1), "is_forwarded": (0, 1)}
 
 
-def append_typed_scans(spark: SparkSession, root: str) -> DataFrame:
+def append_typed_scans(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append new usable scans from the log to a typed scan table; rejects go to a side folder.
 
     A candidate is the lowest-offset usable record of an id not yet in the table.
-    It is rejected when a required field is NULL or a flag is not 0 or 1.
+    It is rejected when a required field is NULL or a flag is not 0 or 1; then
+    ``<work>/rejected`` holds the whole record once for each ``rule`` it breaks. The
+    table is the landed rows and those in ``<work>/appended``, so another call with
+    the same folder appends and rejects only what is new.
     """
-    table = mail.scans(spark, root)
+    work = work or new_work_dir(spark, "typed-scans")
+    table = mail.scans(spark, root).select(*mail.SCAN_COLS)
+    if fs.exists(spark, f"{work}/appended"):
+        table = table.unionByName(spark.read.schema(SCAN_TABLE_SCHEMA).parquet(f"{work}/appended"))
     first = dedupe_scan_records(spark, root)
-    candidates = first.join(table.select(mail.SCAN_ID).distinct(), mail.SCAN_ID, "left_anti")
-    typed = mail.scans_from_log_form(candidates)
-    violations = check_columns(typed, mail.SCAN_ID, not_null=SCAN_REQUIRED, allowed=SCAN_BITS)
-    work = new_work_dir(spark, "typed-scans")
-    violations.write.parquet(f"{work}/rejected")
-    rejected = spark.read.parquet(f"{work}/rejected").select(mail.SCAN_ID).distinct()
-    accepted = typed.join(rejected, mail.SCAN_ID, "left_anti")
-    append_rows(accepted, f"{work}/appended", SCAN_TABLE_SCHEMA)
+    known = table.select(mail.SCAN_ID)
+    if fs.exists(spark, f"{work}/rejected"):
+        known = known.unionByName(spark.read.parquet(f"{work}/rejected").select(mail.SCAN_ID))
+    candidates = first.join(known.distinct(), mail.SCAN_ID, "left_anti")
+    folder = new_work_dir(spark, "new-scans")
+    mail.scans_from_log_form(candidates).write.parquet(folder)
+    typed = spark.read.schema(SCAN_TABLE_SCHEMA).parquet(folder)
+    broken = check_columns(typed, mail.SCAN_ID, not_null=SCAN_REQUIRED, allowed=SCAN_BITS)
+    typed.join(broken, mail.SCAN_ID).write.mode("append").parquet(f"{work}/rejected")
+    append_rows(typed.join(broken, mail.SCAN_ID, "left_anti"), f"{work}/appended", SCAN_TABLE_SCHEMA)
     appended = spark.read.schema(SCAN_TABLE_SCHEMA).parquet(f"{work}/appended")
-    return table.select(*mail.SCAN_COLS).unionByName(appended)
+    return mail.scans(spark, root).select(*mail.SCAN_COLS).unionByName(appended)
 
 
 def write_scans_clustered(spark: SparkSession, root: str, num_files: int | None = None) -> DataFrame:

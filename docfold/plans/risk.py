@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.functions.text import FINAL_DELIVERY_STATUSES, normalize_status
-from docfold.functions.time import hours_between, shift_time
-from docfold.operators.aggregate import latest_by_key
+from docfold.functions.time import hours_between, ntz_literal, shift_time
+from docfold.operators.aggregate import DEFAULT_HOT_KEY_ROWS, find_hot_keys, latest_by_key
 from docfold.plans import mail
 
 # Hours after the statement date whose scans describe a piece.
 DEFAULT_WINDOW_HOURS = 72
 
+# Hours from statement to delivery date that a piece without one of them is taken to have.
+USUAL_SLA_HOURS = 168.0
+
 # Normalised statuses that point at trouble in the network.
 TROUBLE_STATUSES = ("MISSENT", "HELD_AT_FACILITY", "UNDELIVERABLE")
 
@@ -47,7 +50,7 @@ def piece_features(spark: SparkSession, root: str, window_hours: int = DEFAULT_W
         mail.KEY,
         mail.PIECE_ID,
         [mail.PIECE_ID, "statement_gen_date", "delivery_sla_date"],
-    ).where(F.col("statement_gen_date").isNotNull() & F.col("delivery_sla_date").isNotNull())
+    )
     s = mail.scans(spark, root).where(F.col(mail.KEY).isNotNull()).dropDuplicates([mail.KEY, mail.SCAN_ID])
     s = s.select(
         mail.KEY,
@@ -56,7 +59,14 @@ def piece_features(spark: SparkSession, root: str, window_hours: int = DEFAULT_W
         (F.col("is_returned") == 1).alias("returned"),
         (F.col("is_forwarded") == 1).alias("forwarded"),
     )
-    j = s.join(p.select(mail.KEY, "statement_gen_date", "delivery_sla_date"), mail.KEY)
+    dates = p.select(mail.KEY, "statement_gen_date", "delivery_sla_date")
+    # Scans of hot barcodes stay where they are and are counted there: the list of such barcodes is bounded.
+    hot = find_hot_keys(mail.scans(spark, root).where(F.col(mail.KEY).isNotNull()), [mail.KEY], DEFAULT_HOT_KEY_ROWS)
+    if hot is None:
+        j = s.join(dates, mail.KEY)
+    else:
+        j = s.join(hot, mail.KEY, "left_anti").join(dates, mail.KEY)
+        j = j.unionByName(s.join(F.broadcast(dates.join(hot, mail.KEY, "left_semi")), mail.KEY))
     early = F.col("scan_datetime") <= shift_time("statement_gen_date", "HOUR", window_hours)
     per_piece = j.groupBy(mail.KEY).agg(
         F.count_if(early).alias("early_scans"),
@@ -82,7 +92,8 @@ def piece_features(spark: SparkSession, root: str, window_hours: int = DEFAULT_W
         *[F.col(c).cast("double").alias(c) for c in FEATURES[:1]],
         F.coalesce(first, F.lit(float(window_hours))).alias("hours_to_first_scan"),
         *[F.col(c).cast("double").alias(c) for c in FEATURES[2:6]],
-        hours_between("statement_gen_date", "delivery_sla_date").alias("sla_hours"),
+        F.coalesce(hours_between("statement_gen_date", "delivery_sla_date"), F.lit(USUAL_SLA_HOURS)).alias("sla_hours"),
+        (F.col("statement_gen_date").isNotNull() & F.col("delivery_sla_date").isNotNull()).alias("dated"),
         (F.col("_final_scans") > 0).alias("finished"),
         (F.col("_on_time_scans") == 0).cast("double").alias("missed"),
     )
@@ -99,15 +110,21 @@ def risk_model() -> Pipeline:
     )
 
 
-def sla_miss_risk(spark: SparkSession, root: str, window_hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """Each open piece with its probability of missing the delivery SLA."""
+def sla_miss_risk(
+    spark: SparkSession, root: str, window_hours: int = DEFAULT_WINDOW_HOURS, as_of=mail.DEFAULT_AS_OF
+) -> DataFrame:
+    """Each open piece with its probability of missing the delivery SLA; 1 if that date is past at ``as_of``.
+
+    Pieces that lack the statement or SLA date are scored as well, but not learned from.
+    """
     features = piece_features(spark, root, window_hours)
-    model = risk_model().fit(features.where(F.col("finished")))
+    model = risk_model().fit(features.where(F.col("finished") & F.col("dated")))
     scored = model.transform(features.where(~F.col("finished")))
+    risk = vector_to_array("probability")[1]
     return scored.select(
         mail.KEY,
         mail.PIECE_ID,
         "delivery_sla_date",
         *FEATURES,
-        vector_to_array("probability")[1].alias("risk"),
+        F.when(F.col("delivery_sla_date") < ntz_literal(as_of), 1.0).otherwise(risk).alias("risk"),
     )

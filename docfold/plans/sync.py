@@ -92,7 +92,7 @@ def _not_landed(rows: DataFrame, landed: DataFrame, id_col: str, top: int | None
 def _take(
     spark: SparkSession, root: str, target: str, source: _Source, notes: dict, poll: str, before: datetime | None
 ) -> int | None:
-    """Write a log's new records to the poll's folders; returns the offset up to which the log is read then."""
+    """Write a log's new records to the poll's folders; returns the offset that the log is read up to."""
     log = incremental_scan(read_table(spark, root, source.log), "log_offset", after=notes.get(source.log))
     if before is not None:
         log = log.where(F.col("published_at") < ntz_literal(before))
@@ -101,12 +101,15 @@ def _take(
         log = log.limit(0)
     else:  # The upper bound keeps records out that arrive during the poll.
         log = log.where(F.col("log_offset") <= until)
-    bad = jsonlog.unusable_records(log, source.fields)
+    parsed = jsonlog.parse_records(log, source.fields, keep=("log_offset", "record_value"))
+    text = F.when(~F.col(jsonlog.USABLE), F.col("record_value"))
+    parsed = _stored(parsed.withColumn("record_value", text), new_work_dir(spark, "parsed"))
+    bad = parsed.where(~F.col(jsonlog.USABLE))
     bad.select(F.lit(source.log).alias("topic"), "log_offset", "record_value").write.parquet(
         f"{target}/quarantine/{poll}/{source.log}"
     )
     known = _taken(spark, target, source, notes.get("polls", [])).select(source.id_col)
-    usable = jsonlog.usable_records(log, source.fields)
+    usable = parsed.where(jsonlog.USABLE)
     mail.first_log_copies(usable, known, source.id_col, source.cols).write.parquet(f"{target}/taken/{poll}/{source.log}")
     return notes.get(source.log) if until is None else until
 
@@ -125,9 +128,7 @@ def _changed_keys(
     return keys.unionByName(arrived.select(mail.KEY)).unionByName(replaced.select(mail.KEY))
 
 
-def _rebuilt(
-    spark: SparkSession, root: str, target: str, notes: dict, marks: dict, poll: str
-) -> DataFrame:
+def _rebuilt(spark: SparkSession, root: str, target: str, notes: dict, marks: dict, poll: str) -> DataFrame:
     """The documents that the poll's rows change, in stored form; all documents for a target without notes."""
     rows, changed = {}, []
     for source in _SOURCES:

@@ -110,3 +110,19 @@ def test_store_compacts_after_a_number_of_batches(spark, tmp_dir):
         store.upsert(spark.createDataFrame([(f"k{i % 3}", i)], "k string, v int"), batch_id=i)
     assert store.pending_batches() == 1
     assert {r["k"]: r["v"] for r in store.read().collect()} == {"k0": 3, "k1": 4, "k2": 2}
+
+
+def test_rejected_scans_are_kept_whole_and_nothing_is_appended_twice(spark, sf001, tmp_dir):
+    from docfold.plans import logs, mail
+
+    work = os.path.join(tmp_dir, "typed")
+    first = logs.append_typed_scans(spark, sf001, work).count()
+    assert first > mail.scans(spark, sf001).count()
+    rejected = spark.read.parquet(f"{work}/rejected")
+    assert set(rejected.columns) == {*mail.SCAN_COLS, "rule"}
+    assert rejected.where("rule = 'bit:is_returned' AND is_returned IN (0, 1)").isEmpty()
+    assert rejected.where("rule = 'not_null:imb' AND imb IS NOT NULL").isEmpty()
+    count = rejected.count()
+    assert count > 0
+    assert logs.append_typed_scans(spark, sf001, work).count() == first
+    assert spark.read.parquet(f"{work}/rejected").count() == count

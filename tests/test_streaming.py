@@ -7,6 +7,8 @@ import os
 import pyarrow.parquet as pq
 
 import oracle
+from pyspark.sql import functions as F
+
 from docfold.plans import logs, mail, streams
 
 
@@ -169,3 +171,15 @@ def test_document_job_keeps_polling_with_a_processing_time_trigger(spark, sf001,
     assert final.count() > first
     missing, extra = oracle.diff(final, oracle.duck(sf001), streams.STREAM_DENORMALIZE_MAILPIECES_SQL)
     assert not missing and not extra
+
+
+def test_jobs_resume_in_their_work_folder(spark, sf001, tmp_dir):
+    root, work = os.path.join(tmp_dir, "tables"), os.path.join(tmp_dir, "work")
+    log = os.path.join(root, f"{mail.SCAN_LOG}.parquet")
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", log, 2, 0, 1)
+    part = streams.stream_hourly_scan_volume(spark, root, work=work).agg(F.sum("scans")).first()[0]
+    _split_log(f"{sf001}/{mail.SCAN_LOG}.parquet", log, 2, 1, 2)
+    got = streams.stream_hourly_scan_volume(spark, root, work=work)
+    assert got.agg(F.sum("scans")).first()[0] > part
+    missing, extra = oracle.diff(got, oracle.duck(sf001), streams.STREAM_HOURLY_SCAN_VOLUME_SQL)
+    assert not missing and not extra
