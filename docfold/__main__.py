@@ -15,15 +15,15 @@ import argparse
 import inspect
 import sys
 
-from docfold.plans import documents, logs, pieces, quality, reports, risk, streams
+from docfold.plans import documents, logs, pieces, quality, reports, risk, streams, sync
 
-_MODULES = (documents, pieces, logs, quality, reports, streams, risk)
+_MODULES = (documents, pieces, logs, quality, reports, streams, risk, sync)
 
 
 def jobs() -> dict:
     """Every public plan function whose first parameters are (spark, root) and that returns a batch result.
 
-    Stream builders (``*_stream``), starters (``start_*``) and runners (``run_*``)
+    Stream builders (``*_stream``), starters (``start_*``) and single polls (``poll_*``)
     are parts of jobs, not jobs.
     """
     found = {}
@@ -31,7 +31,7 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if name.endswith("_stream") or name.startswith(("run_", "start_")):
+            if name.endswith("_stream") or name.startswith(("poll_", "start_")):
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "root"]:

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, root)``, where ``root`` holds the tables as
 ``<root>/<name>.parquet``, plus optional parameters, and returns a DataFrame.
-Jobs that maintain a target write it under the session's shared work folder and
-return what they wrote, read back.
+Jobs that maintain a target return its documents. With ``target`` they go on with
+the collection in that folder; otherwise each call starts a new one under the
+session's shared work folder.
 """
 
 from __future__ import annotations
@@ -156,6 +157,18 @@ FIND_DOCUMENT_BY_IMB_SQL = _STORED_DOCS_SQL
 # DuckDB statement of the result of expire_documents at the default time.
 EXPIRE_DOCUMENTS_SQL = f"SELECT * FROM ({_STORED_DOCS_SQL}) WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"
 
+# DuckDB statement of the result of compact_document_collection at the default time.
+COMPACT_DOCUMENT_COLLECTION_SQL = f"""
+WITH newest AS (
+  SELECT * EXCLUDE (change_id, batch_id) FROM document_batches WHERE imb IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY imb ORDER BY batch_id DESC, change_id DESC) = 1
+), folded AS (
+  SELECT * FROM newest
+  UNION ALL BY NAME SELECT d.* FROM mail_documents d ANTI JOIN newest USING (imb)
+)
+SELECT * FROM ({_STORED_DOCS_SQL.replace("mail_documents", "folded")})
+WHERE {_LIVE.format(as_of=mail.DEFAULT_AS_OF)}"""
+
 # DuckDB statement of the result of rebuild_document_collection at the default time.
 REBUILD_DOCUMENT_COLLECTION_SQL = (
     f"SELECT * FROM ({documents_sql(_PIECES_MS_SQL, _SCANS_MS_SQL, True)}) "

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-MAIL_TABLES = ("mailpieces", "delivery_scans", "mailpiece_records", "scan_records", "mail_documents")
+MAIL_TABLES = ("mailpieces", "delivery_scans", "mailpiece_records", "scan_records", "mail_documents", "document_batches")
 
 
 def duck(root: str, tables=MAIL_TABLES):

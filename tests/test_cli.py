@@ -9,8 +9,8 @@ from docfold.__main__ import jobs, main
 
 def test_lists_batch_jobs_only():
     names = jobs()
-    assert "denormalize_mailpieces" in names and "stream_sync_documents" in names
-    assert not any(n.endswith("_stream") or n.startswith(("run_", "start_")) for n in names)
+    assert "denormalize_mailpieces" in names and "stream_sync_documents" in names and "run_sync_cycles" in names
+    assert not any(n.endswith("_stream") or n.startswith(("poll_", "start_")) for n in names)
 
 
 def test_run_writes_the_result(spark, sf001, tmp_dir):

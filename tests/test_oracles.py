@@ -18,6 +18,10 @@ CASES = {
     "document_ids": (documents.document_ids, documents.DOCUMENT_IDS_SQL),
     "document_changelog": (documents.document_changelog, documents.DOCUMENT_CHANGELOG_SQL),
     "find_document_by_imb": (documents.find_document_by_imb, documents.FIND_DOCUMENT_BY_IMB_SQL),
+    "compact_document_collection": (
+        documents.compact_document_collection,
+        documents.COMPACT_DOCUMENT_COLLECTION_SQL,
+    ),
     "expire_documents": (documents.expire_documents, documents.EXPIRE_DOCUMENTS_SQL),
     "rebuild_document_collection": (documents.rebuild_document_collection, documents.REBUILD_DOCUMENT_COLLECTION_SQL),
     "upsert_documents": (documents.upsert_documents, documents.UPSERT_DOCUMENTS_SQL),
