@@ -337,3 +337,17 @@ def test_repeated_passages_are_found_and_clean_texts_are_not(spark):
     assert {r["id"] for r in found} == {1, 2, 5}
     exact = next(r for r in found if r["id"] == 1)
     assert (exact["start_word"], exact["end_word"], exact["copy_of"], exact["copy_start"], exact["copy_end"]) == (90, 160, 0, 90, 160)
+
+
+def test_edits_of_one_original_are_found_though_they_differ_from_each_other(spark):
+    rng = random.Random(3)
+    original = prose(rng, 400).split()
+
+    def edit(keep: range, shift: int) -> str:
+        return " ".join(w if i in keep or (i + shift) % 40 else "edited" + str(i + shift) for i, w in enumerate(original))
+
+    docs = frame(spark, [" ".join(original), edit(range(0, 70), 0), edit(range(300, 370), 20)])
+    # The two edits lie in one partition and meet each other before they meet the original.
+    docs = docs.where("doc_id = 0").coalesce(1).union(docs.where("doc_id > 0").coalesce(1))
+    found = {(r["id"], r["copy_of"]) for r in passages.repeated_passages(spark, docs).collect()}
+    assert found == {(1, 0), (2, 0)}
