@@ -351,3 +351,18 @@ def test_edits_of_one_original_are_found_though_they_differ_from_each_other(spar
     docs = docs.where("doc_id = 0").coalesce(1).union(docs.where("doc_id > 0").coalesce(1))
     found = {(r["id"], r["copy_of"]) for r in passages.repeated_passages(spark, docs).collect()}
     assert found == {(1, 0), (2, 0)}
+
+
+def test_a_close_partner_without_a_passage_gives_way_to_the_next(spark):
+    link = {"low": 0, "high": 99}
+    cover = passages._cover([{"copy_of": 5, **link}] * 6 + [{"copy_of": 3, **link}] * 4 + [{"copy_of": 4, **link}], 46)
+    # One common signature may be chance, so 4 isn't kept.
+    assert [(c["copy_of"], c["close"], c["spare"]) for c in cover] == [(5, True, False), (3, True, True)]
+    rows = [(9, c["copy_of"], c["low"], c["high"], c["close"], c["spare"]) for c in cover] + [(5, 1, 0, 80, True, False)]
+    pairs = spark.createDataFrame(rows, "doc long, copy_of long, low int, high int, close boolean, spare boolean")
+
+    def after(*found: tuple[int, int]) -> set:
+        return {(r["doc"], r["copy_of"]) for r in passages._next_partners(pairs, spark.createDataFrame(found, "id long, copy_of long")).collect()}
+
+    assert after((5, 1)) == {(9, 3), (9, 1)}
+    assert after((5, 1), (9, 5)) == set()
