@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from docfold.plans import documents, logs, pieces, quality, reports, risk, streams, sync
+from docfold.plans import documents, logs, pieces, quality, repair, reports, risk, streams, sync
 
-_MODULES = (documents, pieces, logs, quality, reports, streams, risk, sync)
+_MODULES = (documents, pieces, logs, quality, reports, streams, risk, sync, repair)
 
 
 def jobs() -> dict:

@@ -291,6 +291,35 @@ def mirror_delivery_scans(spark: SparkSession, root: str) -> DataFrame:
     return _mirror(spark, root, mail.SCAN_LOG, mail.SCAN_LOG_FIELDS, mail.SCAN_ID, "mirror-scans")
 
 
+def mirror_logs(spark: SparkSession, piece_log: str, scan_log: str, work: str) -> DataFrame:
+    """Bring the flat mirrors of both logs in ``work`` up to date, and return what each mirror row is made of.
+
+    Columns: topic, source_id, imb and log_offset of the record that the row holds,
+    and how many usable records of that id were read. Every call goes on where the
+    last one stopped or failed. A file sink notes the records read, so a retried
+    batch counts once, like in the mirror itself.
+    """
+    held = None
+    for topic, path, fields, id_col in (
+        (mail.PIECE_LOG, piece_log, mail.PIECE_LOG_FIELDS, mail.PIECE_ID),
+        (mail.SCAN_LOG, scan_log, mail.SCAN_LOG_FIELDS, mail.SCAN_ID),
+    ):
+        mirror = mirror_log(spark, path, fields, id_col, f"{work}/{topic}").read()
+        usable = jsonlog.usable_records(jsonlog.read_log_stream(spark, path), fields)
+        ids = usable.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("source_id"), "log_offset")
+        seen = f"{work}/{topic}/seen"
+        runner.run_to_end(ids, f"{work}/{topic}/_checkpoints/seen", output_mode="append", path=seen)
+        if mirror is None:
+            continue
+        counts = spark.read.schema(ids.schema).parquet(seen).groupBy("source_id").agg(F.count("*").alias("records"))
+        rows = mirror.select(F.lit(topic).alias("topic"), F.col(id_col).alias("source_id"), mail.KEY, "log_offset")
+        rows = rows.join(counts, "source_id").select("topic", "source_id", mail.KEY, "log_offset", "records")
+        held = rows if held is None else held.unionByName(rows)
+    if held is None:
+        return spark.createDataFrame([], "topic string, source_id long, imb string, log_offset long, records long")
+    return held
+
+
 def head_scan_log(spark: SparkSession, root: str, n: int | None = 5) -> DataFrame:
     """The first ``n`` raw scan log records by offset (all when ``n`` is None)."""
     return head_rows(mail.scan_log(spark, root), "log_offset", n)
