@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import oracle
 from pyspark.sql import functions as F
 
 from docfold.plans import logs, mail, streams
+from docfold.streaming import runner
 
 
 def _split_log(src: str, dst_dir: str, parts: int, start: int, stop: int) -> None:
@@ -183,3 +185,20 @@ def test_jobs_resume_in_their_work_folder(spark, sf001, tmp_dir):
     assert got.agg(F.sum("scans")).first()[0] > part
     missing, extra = oracle.diff(got, oracle.duck(sf001), streams.STREAM_HOURLY_SCAN_VOLUME_SQL)
     assert not missing and not extra
+
+
+def test_document_job_drops_old_documents_when_it_folds(spark, sf001, tmp_dir):
+    # Whenever the test runs, the last day to expire is this one.
+    last = dt.date(2026, 12, 10)
+    days = (dt.datetime.now(dt.timezone.utc).date() - last).days
+    store, started = streams.start_document_stream(spark, sf001, tmp_dir, retention_days=days)
+    runner.await_all(started)
+    count = store.read().count()
+    # Streamed documents hold their dates as epoch milliseconds.
+    after = int(dt.datetime(last.year, last.month, last.day + 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    live = store.read().where(F.col("statement_gen_date").isNull() | (F.col("statement_gen_date") >= after)).count()
+    store.compact_every = 1
+    # The next upsert folds the store.
+    store.upsert(store.read().limit(0), 10**6)
+    assert store.read().count() == live
+    assert 0 < live < count
