@@ -366,3 +366,33 @@ def test_a_close_partner_without_a_passage_gives_way_to_the_next(spark):
 
     assert after((5, 1)) == {(9, 3), (9, 1)}
     assert after((5, 1), (9, 5)) == set()
+
+
+def test_a_passage_is_found_before_text_with_more_edits():
+    # Made-up shingles: 200 words with one changed in 50, then 100 with one changed in 10.
+    rng = random.Random(12)
+    words = prose(rng, 300).split()
+    edited = [f"edit{i}" if i % (50 if i < 200 else 10) == 5 else w for i, w in enumerate(words)]
+    ranges = passages._Ranges(passages._BYTE_BASE), passages._Ranges(passages._WORD_BASE)
+    hashes, owner, _ = passages._shingles([" ".join(edited), " ".join(words)], 5, ranges)
+    found = list(passages._shared_stretches(hashes[owner == 0], hashes[owner == 1], 46, 0.8, 5))
+    assert len(found) == 1
+    start, end, low, high, alike = found[0]
+    assert (start, end) == (low, high)
+    assert start <= 6 and end >= 196 and alike >= 0.8
+
+
+def test_similar_parts_match_a_search_of_all_parts():
+    rng = random.Random(13)
+    for _ in range(200):
+        kept = np.array([i for i in range(120) if rng.random() < rng.choice([0.7, 0.95])])
+        there = kept + np.cumsum([rng.random() < 0.05 for _ in kept])
+        longest = 0
+        for i in range(len(kept)):
+            for j in range(i, len(kept)):
+                m, n, c = kept[j] - kept[i] + 1, there[j] - there[i] + 1, j - i + 1
+                if m >= 20 and c / (m + n - c) >= 0.8:
+                    longest = max(longest, m)
+        found = list(passages._similar_parts(kept, there, 20, 0.8))
+        assert max((e - s for s, e, *_ in found), default=0) == longest
+        assert all(f[4] >= 0.8 - 1e-9 for f in found)
