@@ -396,3 +396,14 @@ def test_similar_parts_match_a_search_of_all_parts():
         found = list(passages._similar_parts(kept, there, 20, 0.8))
         assert max((e - s for s, e, *_ in found), default=0) == longest
         assert all(f[4] >= 0.8 - 1e-9 for f in found)
+
+
+def test_a_passage_framed_by_text_of_another_document_is_found(spark):
+    rng = random.Random(14)
+    docs = []
+    for _ in range(12):
+        frame_words, passage = prose(rng, 400).split(), prose(rng, 60)
+        docs += [" ".join(frame_words), prose(rng, 100) + " " + passage + " " + prose(rng, 100)]
+        docs.append(" ".join([*frame_words[:200], passage, *frame_words[200:]]))
+    found = {(r["id"], r["copy_of"]) for r in passages.repeated_passages(spark, frame(spark, docs)).collect()}
+    assert found == {(i, i - k) for i in range(2, 36, 3) for k in (1, 2)}
