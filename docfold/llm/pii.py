@@ -28,16 +28,29 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])")
-NUMBER = re.compile(
-    r"(?<![\w.,/+-])(?:"
-    r"(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})"
-    r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15})"
-    r")(?![\w/-]|[.,]\d)"
-)
+NUMBERS = {
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "date": r"\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}",
+    "ssn": r"\d{3}-\d{2}-\d{4}",
+    "card": r"\d(?:[ -]?\d){12,18}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}",
+}
+
+
+def _any_of(kinds: dict[str, str]) -> re.Pattern:
+    return re.compile(
+        r"(?<![\w.,/+-])(?:" + "|".join(f"(?P<{k}>{form})" for k, form in kinds.items()) + r")(?![\w/-]|[.,]\d)"
+    )
+
+
+NUMBER = _any_of(NUMBERS)
+# For a run of digits that holds no card number.
+OTHER = _any_of({k: form for k, form in NUMBERS.items() if k != "card"})
+# A run of digit groups may hold a card number beside others; these are the networks' first digits and lengths.
+RUN = re.compile(r"\d(?:[ -]?\d)*")
+CARD = re.compile(r"4\d{12}(?:\d{3}){0,2}|3\d{13,15}|[25]\d{15}|(?:5[06-8]|6\d)\d{11,17}")
+GROUP = re.compile(r"[+(]*\w+")
 
 
 class Permutation:
@@ -76,6 +89,27 @@ def _fill(pattern: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in pattern)
 
 
+def _is_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == int(digits[-1]) and len(set(digits)) > 1
+
+
+def _card_inside(run: str) -> tuple[int, int] | None:
+    """Where a card number lies among the digit groups of ``run``: the first one, and the longest from there."""
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    for i, (start, _) in enumerate(groups):
+        digits, best = "", None
+        for low, high in groups[i:]:
+            digits += run[low:high]
+            # Columns of short numbers would pass by chance.
+            if high - low < 3 or len(digits) > 19:
+                break
+            if CARD.fullmatch(digits) and _is_card(digits):
+                best = start, high
+        if best:
+            return best
+    return None
+
+
 def _iban_check(country: str, rest: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in rest + country + "00")) % 97
 
@@ -150,7 +184,7 @@ class Pseudonyms:
     def card(self, text: str) -> str:
         """The first digit names the network and stays; the check digit is made anew."""
         digits = "".join(filter(str.isdigit, text))
-        if luhn_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
+        if not _is_card(digits):
             return text
         n = len(digits) - 2
         body = digits[0] + f"{self.permute('card', int(digits[1:-1]), 10**n):0{n}d}"
@@ -178,9 +212,34 @@ class Pseudonyms:
         if text and "@" in text:
             text = EMAIL.sub(lambda m: counted("email", self.email, m), text)
         if text and DIGIT.search(text):
-            text = NUMBER.sub(lambda m: counted(m.lastgroup, getattr(self, m.lastgroup), m[0]), text)
+            text = self._numbers(text, counted)
         return text, found
 
+    def _numbers(self, text: str, counted: Callable) -> str:
+        """Where a match fails validation, the search goes on inside it."""
+        out, done, at = [], 0, 0
+        # Up to here the text is known to hold no card number.
+        run = 0
+        while at < run or (m := NUMBER.search(text, at)):
+            if at < run and ((m := OTHER.search(text, at)) is None or m.start() >= run):
+                at = run
+                continue
+            start, end = m.span()
+            new = counted(m.lastgroup, getattr(self, m.lastgroup), m[0])
+            if new == m[0] and m.lastgroup == "card":
+                digits = RUN.match(text, start)
+                if (inside := _card_inside(digits[0])) is None:
+                    at, run = start, digits.end()
+                    continue
+                low, end = start + inside[0], start + inside[1]
+                new = self._numbers(text[start:low], counted) + counted("card", self.card, text[low:end])
+            elif new == m[0]:
+                at = GROUP.match(text, start).end()
+                continue
+            out += [text[done:start], new]
+            done = at = end
+        return "".join([*out, text[done:]])
+
 
 DIGIT = re.compile(r"\d[\d .()/-]*\d[\d .()/-]*\d")
 

@@ -407,3 +407,16 @@ def test_a_passage_framed_by_text_of_another_document_is_found(spark):
         docs.append(" ".join([*frame_words[:200], passage, *frame_words[200:]]))
     found = {(r["id"], r["copy_of"]) for r in passages.repeated_passages(spark, frame(spark, docs)).collect()}
     assert found == {(i, i - k) for i in range(2, 36, 3) for k in (1, 2)}
+
+
+def test_card_numbers_beside_other_numbers_are_replaced():
+    make = pii.Pseudonyms("secret")
+    # Made-up text around a public test number.
+    card = "4111 1111 1111 1111"
+    new = make.replace(card)[0]
+    for text in ("{} 123", "2 {}", "1234 {}", "1234-5678 {} 12/27", "AB12 {}", "{} 2024-13-45"):
+        assert make.replace(text.format(card)) == (text.format(new), ["card"]), text
+    assert make.replace("2 4111111111111111") == ("2 " + new.replace(" ", ""), ["card"])
+    assert make.replace(card + " 2024-02-29")[1] == ["card", "date"]
+    table = " ".join(str(n) for n in range(10, 99))
+    assert make.replace(f"{table}, {card}") == (f"{table}, {new}", ["card"])
