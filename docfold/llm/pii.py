@@ -28,13 +28,15 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])")
+# Area code, exchange and line of the North American numbering plan.
+LOCAL_PHONE = r"(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}"
 NUMBERS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": r"\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d(?:[ -]?\d){12,18}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}",
+    "phone": LOCAL_PHONE + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}",
 }
 
 
@@ -191,11 +193,11 @@ class Pseudonyms:
         return _fill(text, body + str(luhn_digit(body)))
 
     def phone(self, text: str) -> str:
-        """The country code stays. Numbers need 9 to 15 digits, and a plus or an area code in brackets."""
+        """The country code stays. Numbers need 9 to 15 digits, and a plus, an area code in brackets or the form 212-555-0143."""
         digits = "".join(filter(str.isdigit, text))
-        if not 9 <= len(digits) <= 15 or text[0] not in "+(":
+        if not 9 <= len(digits) <= 15 or text[0] not in "+(" and not re.fullmatch(LOCAL_PHONE, text):
             return text
-        code = re.match(r"\+(\d{1,3})[ .(-]|", text)[1] or ""
+        code = re.match(r"(?:\+(?=\d{1,3}[ .(-])|(?=1[ .-]))(\d{1,3})|", text)[1] or ""
         rest = digits[len(code) :]
         return _fill(text, code + f"{self.permute('phone', int(rest), 10 ** len(rest)):0{len(rest)}d}")
 

@@ -420,3 +420,17 @@ def test_card_numbers_beside_other_numbers_are_replaced():
     assert make.replace(card + " 2024-02-29")[1] == ["card", "date"]
     table = " ".join(str(n) for n in range(10, 99))
     assert make.replace(f"{table}, {card}") == (f"{table}, {new}", ["card"])
+
+
+def test_phone_numbers_without_a_plus_are_replaced():
+    make = pii.Pseudonyms("secret")
+    # Made-up numbers of the range kept for fiction.
+    new = make.replace("+1 212-555-0143")[0].removeprefix("+1 ")
+    assert new != "212-555-0143"
+    for text in ("{}", "call {}.", "1-{}", "{} 5552", "{} 917"):
+        assert make.replace(text.format("212-555-0143")) == (text.format(new), ["phone"]), text
+    for sep in ". ":
+        two = sep.join(["212", "555", "0143"])
+        assert make.replace(f"{two} {two}") == (" ".join([new.replace("-", sep)] * 2), ["phone", "phone"])
+    for same in ("112-555-0143", "212-155-0143", "212-555-014", "3212-555-0143"):
+        assert make.replace(same) == (same, [])
