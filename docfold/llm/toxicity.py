@@ -35,6 +35,8 @@ LEAST_RATIO = 20.0
 FUZZY_LETTERS = 5
 CONTEXT_WORDS = 8
 CACHED_WORDS = 500_000
+# Put before a term that a word spells with an error in its first letter.
+FIRST_LETTER = "?"
 
 WORD = re.compile(r"\w+")
 QUOTES = re.compile("[\"“”„«»]")
@@ -66,7 +68,11 @@ class Node:
 
 
 class Lexicon:
-    """Terms in a trie, searched with at most one edit."""
+    """Terms in a trie, searched with at most one edit.
+
+    ``exact_only`` names terms that match only as written. With ``FIRST_LETTER``
+    before it, a term only has to have its first letter right.
+    """
 
     def __init__(self, terms: list[str], exact_only: frozenset[str] = frozenset()):
         self.terms, self.exact_only = terms, exact_only
@@ -82,7 +88,27 @@ class Lexicon:
         self.seen: dict[str, tuple[str, int] | None] = {}
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """(term, edits) of the closest term, or None. The first letter has to be right."""
+        """(term, edits) of the closest term, or None. ``FIRST_LETTER`` marks terms with an error there."""
+        return self._from_first_letter(word) or self._after_first_letter(word)
+
+    def _after_first_letter(self, word: str) -> tuple[str, int] | None:
+        """A term without its first letter, with another one or with one before it; the rest has to be right."""
+        starts = list(self.root.next.values())
+        for nodes, rest in ((starts, word), (starts, word[1:]), ([self.root], word[1:])):
+            found = [n.stem for n in nodes if n.stem]
+            for c in rest:
+                nodes = [to for n in nodes if (to := n.next.get(c)) is not None]
+                if not nodes:
+                    break
+                found += [n.stem for n in nodes if n.stem]
+            found += [n.term for n in nodes if n.term]
+            for term in found:
+                marked = FIRST_LETTER + term
+                if len(term.rstrip(" ")) >= FUZZY_LETTERS and marked not in self.exact_only:
+                    return marked, 1
+        return None
+
+    def _from_first_letter(self, word: str) -> tuple[str, int] | None:
         start = self.root.next.get(word[0])
         if start is None:
             return None

@@ -434,3 +434,23 @@ def test_phone_numbers_without_a_plus_are_replaced():
         assert make.replace(f"{two} {two}") == (" ".join([new.replace("-", sep)] * 2), ["phone", "phone"])
     for same in ("112-555-0143", "212-155-0143", "212-555-014", "3212-555-0143"):
         assert make.replace(same) == (same, [])
+
+
+def test_lexicon_search_finds_errors_in_the_first_letter():
+    terms = ["worthless ", "stupid ", "moron ", "idiot"]
+    lexicon = toxicity.Lexicon(terms, frozenset({toxicity.FIRST_LETTER + "moron "}))
+    for word in ("ztupid", "tupid", "xstupid", "1diot", "diots", "orthless", "morom"):
+        assert lexicon.match(word)[1] == 1, word
+    assert lexicon.match("stupid") == ("stupid ", 0)
+    for word in ("boron", "oron", "upid", "ztupit", "s", "stupidly"):
+        assert lexicon.match(word) is None, word
+
+
+def test_first_letter_errors_that_are_ordinary_words_are_clean(spark):
+    rng = random.Random(15)
+    # "zorgish" and "blemful" are made-up insults, and "torgish" is an ordinary word here.
+    rows = [(prose(rng, 40) + (" zorgish blemful" if i % 4 == 0 else " torgish"), int(i % 4 == 0)) for i in range(240)]
+    model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows, "text string, toxic int"))
+    got = frame(spark, ["you xlemful lemful thing", "a torgish torgish thing"]).select("doc_id", model.score("text").alias("s"))
+    score = {r["doc_id"]: r["s"] for r in got.collect()}
+    assert score[0] > 0.7 and score[1] < 0.5
