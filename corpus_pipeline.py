@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docfold.llm.decontaminate import drop_contaminated
 from docfold.llm.links import stored
-from docfold.llm.mixing import mix_sources
+from docfold.llm.mixing import mix_sources, repeated_texts
 from docfold.llm.pii import with_pseudonyms
 from docfold.llm.simhash import drop_near_duplicates
 from docfold.llm.toxicity import drop_toxic
@@ -41,8 +41,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes, with the words it takes of each."""
-    return mix_sources(spark, docs, SOURCE_WEIGHTS).where("taken > 0")
+    """The documents that the mix takes, as often as it takes them; ``taken`` counts the words of each row."""
+    return repeated_texts(mix_sources(spark, docs, SOURCE_WEIGHTS))
 
 
 STAGES = [

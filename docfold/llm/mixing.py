@@ -14,6 +14,10 @@ that range is sorted.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,6 +147,26 @@ def mix_sources(
     )
 
 
+def repeated_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``mix_sources`` as often as the mix takes them, so that the texts have the target weights.
+
+    The last row of a document that is taken in part has only its first words.
+    ``taken`` becomes the number of words in the row.
+    """
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+
+    @F.pandas_udf("string")
+    def first_words(texts: pd.Series, n: pd.Series) -> pd.Series:
+        cut = [t and t[: next(islice(word.finditer(t), int(k) - 1, None)).end()] for t, k in zip(texts, n, strict=True)]
+        return pd.Series(cut, dtype=object)
+
+    rows = mixed.where("taken > 0").withColumn("__row", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
+    rows = rows.withColumn("taken", F.least("size", F.col("taken") - (F.col("__row") - 1) * F.col("size"))).drop("__row")
+    # Whole texts needn't go through Python.
+    part = F.when(F.col("taken") < F.col("size"), F.col(text))
+    return rows.withColumn(text, F.coalesce(first_words(part, F.col("taken")), F.col(text)))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes, with sources weighted 5, 2 and 1 in turn."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")

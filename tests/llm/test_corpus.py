@@ -454,3 +454,10 @@ def test_first_letter_errors_that_are_ordinary_words_are_clean(spark):
     got = frame(spark, ["you xlemful lemful thing", "a torgish torgish thing"]).select("doc_id", model.score("text").alias("s"))
     score = {r["doc_id"]: r["s"] for r in got.collect()}
     assert score[0] > 0.7 and score[1] < 0.5
+
+
+def test_mixed_texts_hold_the_words_that_the_mix_takes(spark):
+    rows = [(1, "a b\tc ", 3, 7), (2, "d  e f", 3, 2), (3, "g", 1, 2), (4, "h", 1, 0), (5, None, 0, 0)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, size long, taken long")
+    got = sorted((r["doc_id"], r["text"], r["taken"]) for r in mixing.repeated_texts(mixed).collect())
+    assert got == [(1, "a", 1), (1, "a b\tc ", 3), (1, "a b\tc ", 3), (2, "d  e", 2), (3, "g", 1), (3, "g", 1)]
