@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 6
 MIN_TURNS = 4
-BATCH_WORDS = 500_000
+BATCH_WORDS = 100_000
 RUNS = "n_words long, starts array<long>, lengths array<long>, periods array<long>"
 
 
