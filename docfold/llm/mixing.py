@@ -14,10 +14,6 @@ that range is sorted.
 
 from __future__ import annotations
 
-import re
-from itertools import islice
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +23,7 @@ KEY_RANGES = 4096
 # The plan has one row for each source. Up to this many it is sent to all tasks; more are joined by a shuffle.
 SENT_SOURCES = 50_000
 SEED = 42
+WORD_END = "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"
 
 
 def word_count(text: str | Column) -> Column:
@@ -86,8 +83,10 @@ def mixing_plan(
     ranged = keyed.withColumn("range", F.least(F.floor(F.col("key") * KEY_RANGES), F.lit(KEY_RANGES - 1)))
     sums = stored(spark, ranged.groupBy("source", "range").agg(F.sum("size").alias("size")), "mixing")
     plan = source_targets(sums.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = plan.withColumn("epochs", epochs).withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")))
+    # Rounded before it is split: a target just below a whole epoch is that epoch, without a rest.
+    words = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
+    plan = plan.withColumn("epochs", epochs).withColumn("rest", words - F.col("epochs") * F.col("source_size"))
     plan = stored(spark, plan, "mixing")
 
     upto = Window.partitionBy("source").orderBy("range")
@@ -153,18 +152,11 @@ def repeated_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     The last row of a document that is taken in part has only its first words.
     ``taken`` becomes the number of words in the row.
     """
-    word = re.compile(r"[^\x20\x09-\x0D]+")
-
-    @F.pandas_udf("string")
-    def first_words(texts: pd.Series, n: pd.Series) -> pd.Series:
-        cut = [t and t[: next(islice(word.finditer(t), int(k) - 1, None)).end()] for t, k in zip(texts, n, strict=True)]
-        return pd.Series(cut, dtype=object)
-
     rows = mixed.where("taken > 0").withColumn("__row", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     rows = rows.withColumn("taken", F.least("size", F.col("taken") - (F.col("__row") - 1) * F.col("size"))).drop("__row")
-    # Whole texts needn't go through Python.
-    part = F.when(F.col("taken") < F.col("size"), F.col(text))
-    return rows.withColumn(text, F.coalesce(first_words(part, F.col("taken")), F.col(text)))
+    # Cut behind each word, a text's first n parts are its first n words with the blanks before them.
+    first_words = F.array_join(F.slice(F.split(F.col(text), WORD_END), 1, F.col("taken").cast("int")), "")
+    return rows.withColumn(text, F.when(F.col("taken") < F.col("size"), first_words).otherwise(F.col(text)))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -461,3 +461,9 @@ def test_mixed_texts_hold_the_words_that_the_mix_takes(spark):
     mixed = spark.createDataFrame(rows, "doc_id long, text string, size long, taken long")
     got = sorted((r["doc_id"], r["text"], r["taken"]) for r in mixing.repeated_texts(mixed).collect())
     assert got == [(1, "a", 1), (1, "a b\tc ", 3), (1, "a b\tc ", 3), (2, "d  e", 2), (3, "g", 1), (3, "g", 1)]
+
+
+def test_a_target_just_below_an_epoch_is_that_epoch(spark):
+    docs = spark.createDataFrame([(1, "w " * 101, "a"), (2, "w " * 76, "b")], "doc_id long, text string, source string")
+    got = {r["source"]: (round(r["target"], 2), r["taken"]) for r in mixing.mix_sources(spark, docs, [5, 2, 1]).collect()}
+    assert got["b"] == (75.86, 76)
