@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 MIN_WORDS = 6
 MIN_TURNS = 4
 BATCH_WORDS = 100_000
-RUNS = "n_words long, starts array<long>, lengths array<long>, periods array<long>"
+RUNS = "n_words long, starts array<long>, lengths array<long>, periods array<long>, collapsed string"
 
 
 def _ranked(high: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -150,58 +150,49 @@ def _runs_of_texts(texts: list[str | None], min_words: int, min_turns: int) -> l
     for k, (start, size, q) in zip(owner, runs, strict=True):
         for column, value in zip(rows[k][1:], (start - int(first[k]), size, q), strict=True):
             column.append(value)
-    return rows
+    return [(*row, _collapsed(ws, *row[1:])) for row, ws in zip(rows, split, strict=True)]
+
+
+def _collapsed(words: list[bytes], starts: list[int], lengths: list[int], periods: list[int]) -> str:
+    if starts:
+        edges = np.zeros(len(words) + 1, np.int64)
+        np.add.at(edges, np.add(starts, periods), 1)
+        np.add.at(edges, np.add(starts, lengths), -1)
+        words = [w for w, inside in zip(words, np.cumsum(edges).tolist(), strict=False) if not inside]
+    return b" ".join(words).decode()
 
 
 def repeated_runs(text: str | Column, min_words: int = MIN_WORDS, min_turns: int = MIN_TURNS) -> Column:
-    """A struct column: the number of words of each text, and its runs' starts, lengths and smallest periods.
+    """A struct column: n_words, the runs' starts, lengths and smallest periods, and the text ``collapsed``.
 
     Words stand between blanks and \\t to \\r, and count from 0. Runs are sorted by
-    start, then period; they may overlap. Null, empty and blank texts have no words and no runs.
+    start, then period; they may overlap. Collapsed, each run is cut to its first turn,
+    a word that several runs hold goes if any drops it, and the others are joined by
+    blanks. Null, empty and blank texts have no words and no runs.
     """
 
     @F.pandas_udf(RUNS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows, part, held = [], [], 0
+            part, held = [], 0
             for t in texts:
                 part.append(t)
                 held += len(t or "") // 5
                 if held > BATCH_WORDS:
-                    rows += _runs_of_texts(part, min_words, min_turns)
+                    yield _frame(part)
                     part, held = [], 0
-            rows += _runs_of_texts(part, min_words, min_turns) if part else []
-            yield pd.DataFrame(rows, columns=["n_words", "starts", "lengths", "periods"])
-
-    return search(text)
-
+            yield _frame(part)
 
-def collapsed(text: str | Column, runs: str | Column) -> Column:
-    """The text's words joined by blanks, each run cut to its first turn; a word that several runs hold goes if any drops it.
+    def _frame(texts: list[str | None]) -> pd.DataFrame:
+        return pd.DataFrame(_runs_of_texts(texts, min_words, min_turns), columns=["n_words", "starts", "lengths", "periods", "collapsed"])
 
-    Texts without a run keep all their words. A null text gives an empty one.
-    """
-
-    @F.pandas_udf("string")
-    def collapse(texts: pd.Series, found: pd.DataFrame) -> pd.Series:
-        out = []
-        for t, starts, lengths, periods in zip(texts, found["starts"], found["lengths"], found["periods"], strict=True):
-            words = (t or "").encode().split()
-            if len(starts):
-                edges = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edges, np.asarray(starts) + periods, 1)
-                np.add.at(edges, np.asarray(starts) + lengths, -1)
-                words = [w for w, inside in zip(words, np.cumsum(edges).tolist(), strict=False) if not inside]
-            out.append(b" ".join(words).decode())
-        return pd.Series(out, dtype=object)
-
-    return collapse(text, runs)
+    return search(text)
 
 
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every run in ``text`` cut to its first turn; texts without runs stay as they are, white space included."""
     found = docs.withColumn("__runs", repeated_runs(text))
-    cut = F.when(F.size("__runs.starts") > 0, collapsed(text, "__runs")).otherwise(F.col(text))
+    cut = F.when(F.size("__runs.starts") > 0, F.col("__runs.collapsed")).otherwise(F.col(text))
     return found.withColumn(text, cut).drop("__runs")
 
 
@@ -211,8 +202,7 @@ def repetition_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     Of runs with equally many turns, the first counts, then that of the smallest period. Texts
     without runs have nulls there.
     """
-    found = docs.select(F.col(id_col), F.col(text).alias("text")).withColumn("runs", repeated_runs("text"))
-    found = found.withColumn("kept", collapsed("text", "runs")).drop("text")
+    found = docs.select(F.col(id_col), repeated_runs(text).alias("runs"))
     run = F.arrays_zip(*(F.col(f"runs.{c}").alias(c) for c in ("starts", "lengths", "periods")))
     best = F.array_min(
         F.transform(
@@ -234,5 +224,5 @@ def repetition_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         "best.period",
         F.floor(F.col("best.length") * 1000 / F.col("best.period")).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
-        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+        F.sha2(F.col("runs.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )

@@ -38,7 +38,7 @@ def test_runs_of_many_texts_equal_a_plain_search(min_words, min_turns):
     rng = random.Random(3)
     texts = [made_up(rng) for _ in range(1500)] + [None, "", " ", "a", "a " * 6, "a b " * 500, "x y z " * 7 + "x"]
     got = repeats._runs_of_texts(texts, min_words, min_turns)
-    for t, (n, *runs) in zip(texts, got, strict=True):
+    for t, (n, *runs, _) in zip(texts, got, strict=True):
         words = (t or "").split()
         assert n == len(words)
         assert list(zip(*runs, strict=True)) == plain_runs(words, min_words, min_turns), t
