@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -80,12 +80,12 @@ def count_words(spark: SparkSession, texts: DataFrame) -> DataFrame:
                 for w in set().union(*part) - known.keys():
                     known[w] = len(known)
                     endings.append(ending(w))
-                ids = np.fromiter((i for ws in part for i in map(known.__getitem__, ws)), np.int64)
+                lengths = np.array([len(ws) for ws in part])
+                ids = np.fromiter(map(known.__getitem__, chain.from_iterable(part)), np.int64, lengths.sum())
                 new = np.bincount(ids, minlength=len(known))
                 new[: len(sizes)] += sizes
                 sizes, texts_ = new, texts_ + len(part)
                 # A text's last word is followed by its end.
-                lengths = np.array([len(ws) for ws in part])
                 seq = np.full(len(ids) + len(part), ENDINGS)
                 seq[np.arange(len(ids)) + np.repeat(np.arange(len(part)), lengths)] = np.array(endings, np.int64)[ids]
                 inside = seq[:-1] != ENDINGS
@@ -152,8 +152,8 @@ class Model:
     def encoded(self, texts: list[list[bytes]]) -> Encoded:
         """The tokens of some texts: all words, then one end each."""
         sizes = np.array([len(ws) + 1 for ws in texts])
-        get, end = self.ids.get, self.ids[None]
-        word = np.fromiter((i for ws in texts for i in (*map(get, ws, repeat(-1)), end)), np.int64, sizes.sum())
+        tokens = chain.from_iterable(chain(ws, (None,)) for ws in texts)
+        word = np.fromiter(map(self.ids.get, tokens, repeat(-1)), np.int64, sizes.sum())
         last = self.endings[word]
         unsent = np.flatnonzero(word < 0)
         text = np.repeat(np.arange(len(texts)), sizes)
@@ -174,12 +174,16 @@ class Model:
             part = slice(at, at + MINIBATCH)
             rows = [f[part] for f in features]
             k, m = group[part], member[part]
-            score = self.tables[0][rows[0]]
+            score = self.tables[0].take(rows[0], axis=0)
             for f in rows[1:-1]:
-                score += self.tables[0][f]
-            inner = self.tables[1][rows[-1]] + self.member_bias[k]
-            out[part] = _softmax(score + self.class_bias, k, score) + _softmax(inner, m, inner)
+                score += self.tables[0].take(f, axis=0)
+            inner = self.tables[1].take(rows[-1], axis=0) + self.member_bias.take(k, axis=0)
+            score += self.class_bias
+            (log, total), (inner_log, inner_total) = _softmax(score, k), _softmax(inner, m)
+            out[part] = log + inner_log
             if train:
+                score /= total
+                inner /= inner_total
                 each = np.arange(len(k))
                 score[each, k] -= 1
                 inner[each, m] -= 1
@@ -192,11 +196,21 @@ class Model:
         """One step against the summed slopes of each row, shorter the more a row has moved before."""
         order = np.argsort(rows.astype(np.uint16), kind="stable")
         ordered = rows[order]
-        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        moved, total = ordered[first], np.add.reduceat(slope[order], first, axis=0)
-        self.slopes[table, moved] += (total * total).mean(1)
-        self.tables[table, moved] -= RATE * total / np.sqrt(self.slopes[table, moved])[:, None]
-        self.visits[table, moved] += np.diff(np.r_[first, len(rows)])
+        starts = np.r_[True, ordered[1:] != ordered[:-1]]
+        first = np.flatnonzero(starts)
+        times = np.diff(np.r_[first, len(rows)])
+        moved, total = ordered[first], slope.take(order[first], axis=0)
+        # Most rows come once; only the others need adding up.
+        if (several := times > 1).any():
+            again = np.repeat(several, times)
+            inner = np.flatnonzero(starts[again])
+            total[several] = np.add.reduceat(slope.take(order[again], axis=0), inner, axis=0)
+        weights, slopes, visits = self.tables[table], self.slopes[table], self.visits[table]
+        grown = slopes[moved] + np.einsum("ij,ij->i", total, total) / total.shape[1]
+        slopes[moved] = grown
+        total *= (RATE / np.sqrt(grown))[:, None]
+        weights[moved] = weights.take(moved, axis=0) - total
+        visits[moved] += times
 
 
 @dataclass
@@ -211,14 +225,13 @@ class Encoded:
     others: list[bytes]
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """Log probabilities of the chosen columns; ``out`` becomes all probabilities."""
-    np.subtract(scores, scores.max(axis=1, keepdims=True), out=out)
-    log = out[np.arange(len(chosen)), chosen].astype(float)
-    np.exp(out, out=out)
-    total = out.sum(axis=1, keepdims=True)
-    out /= total
-    return log - np.log(total[:, 0])
+def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of the chosen columns, and the sums that turn ``scores`` into all probabilities."""
+    scores -= scores.max(axis=1, keepdims=True)
+    log = scores[np.arange(len(chosen)), chosen].astype(float)
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    return log - np.log(total[:, 0]), total
 
 
 def _features(tokens: Encoded, group: np.ndarray) -> list[np.ndarray]:
