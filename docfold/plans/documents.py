@@ -21,7 +21,7 @@ from docfold.plans import mail
 from docfold.plans.sync import poll_sources, target_store
 from docfold.plans.logs import USABLE_PIECE_RECORDS_SQL, USABLE_SCAN_RECORDS_SQL
 from docfold.session import new_work_dir
-from docfold.sources.tables import read_table, table_path
+from docfold.sources.tables import incremental_scan, read_table, table_path
 from docfold.sinks.changelog import to_changelog, write_changelog
 from docfold.sinks.store import DocumentStore
 
@@ -329,16 +329,21 @@ def compact_document_collection(spark: SparkSession, root: str, as_of=None, targ
     """Fold the document batches written since the last snapshot into a new one, retention applied.
 
     Of a barcode's documents the one of the highest batch wins whole, and of copies
-    within a batch the last written.
+    within a batch the last written. A lasting ``target`` notes the highest batch that
+    it holds, so the next call reads only later ones and leaves newer documents alone.
     """
-    batches = read_table(spark, root, mail.DOCUMENT_BATCHES).where(F.col(mail.KEY).isNotNull())
+    store = _collection(spark, root, target)
+    notes = store.notes()
+    batches = incremental_scan(read_table(spark, root, mail.DOCUMENT_BATCHES), "batch_id", after=notes.get("folded_batch"))
+    top = batches.agg(F.max("batch_id")).first()[0]
+    batches = batches.where(F.col(mail.KEY).isNotNull() & (F.col("batch_id") <= F.lit(top)))
     order = F.struct("batch_id", "change_id")
     newest = batches.groupBy(mail.KEY).agg(F.max_by(F.struct(*mail.DOCUMENT_COLS), order).alias("d")).select("d.*")
     folder = new_work_dir(spark, "newest-documents")
     newest.write.parquet(folder)
-    store = _collection(spark, root, target)
     keep = is_live("statement_gen_date", DEFAULT_TTL_DAYS, _as_of(as_of))
-    store.merge(spark.read.schema(newest.schema).parquet(folder), keep=keep)
+    folded = notes if top is None else {**notes, "folded_batch": top}
+    store.merge(spark.read.schema(newest.schema).parquet(folder), keep=keep, notes=lambda _: folded)
     return _as_text(store)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from docfold.sources.ingest import ingest_tables, read_log, saved_mark
 from docfold.sources.layout import append_rows, write_clustered
 from docfold.sources.tables import incremental_scan, table_path
 from docfold.streaming import runner
+from docfold.streaming.follow import POLL_EVERY, catch_up, follow_tables
 
 # Rows of a clustered file of a large table, a few hundred MB.
 CLUSTERED_FILE_ROWS = 10_000_000
@@ -225,6 +228,31 @@ def ingest_poll(
     return out
 
 
+def follow_source_tables(
+    spark: SparkSession, pieces: str, scans: str, log_root: str, every: str = POLL_EVERY, meanwhile=()
+) -> DataFrame:
+    """Keep polling both source tables into their JSON logs until they are read; returns all logged records.
+
+    ``pieces`` and ``scans`` are Parquet tables that may grow while the job runs. Each function
+    in ``meanwhile`` is called once the job has caught up, which then reads on. A stopped job
+    resumes from ``log_root``.
+    """
+    sources = {mail.PIECES: (pieces, mail.PIECE_ID), mail.SCANS: (scans, mail.SCAN_ID)}
+    queries = follow_tables(spark, sources, log_root, every)
+    try:
+        catch_up(queries)
+        for step in meanwhile:
+            step()
+            catch_up(queries)
+    finally:
+        for q in queries:
+            q.stop()
+    logs = [read_log(spark, f"{log_root}/{name}") for name in sources if _has_log(spark, f"{log_root}/{name}")]
+    if not logs:
+        return spark.createDataFrame([], "source_table string, source_id bigint, record_value string")
+    return reduce(DataFrame.unionByName, logs)
+
+
 def _has_log(spark: SparkSession, log_dir: str) -> bool:
     return saved_mark(spark, log_dir) is not None
 

@@ -160,7 +160,9 @@ def poll_sources(spark: SparkSession, root: str, target: str, as_of, before: dat
     added to the target's noted ``history``.
     """
     store = target_store(spark, target)
-    notes, poll = store.notes(), uuid.uuid4().hex
+    noted, poll = store.notes(), uuid.uuid4().hex
+    # Other jobs note their progress there as well.
+    notes = noted if "polls" in noted else {}
     marks = {}
     for source in _SOURCES:
         marks[source.table] = read_table(spark, root, source.table).agg(F.max(source.id_col)).first()[0]
@@ -180,7 +182,7 @@ def poll_sources(spark: SparkSession, root: str, target: str, as_of, before: dat
 
     def progress() -> dict:
         polls = [*notes.get("polls", []), poll] if moved else notes["polls"]
-        return {**marks, "polls": polls, "history": [*notes.get("history", []), counts]}
+        return {**noted, **marks, "polls": polls, "history": [*notes.get("history", []), counts]}
 
     def finished(snapshot: DataFrame) -> dict:
         counts["live"] = snapshot.count()
@@ -209,7 +211,7 @@ def run_sync_cycles(
     target = target or new_work_dir(spark, "sync-cycles")
     begin = datetime.fromisoformat(str(start))
     store = target_store(spark, target)
-    if not store.notes():
+    if "polls" not in store.notes():
         docs = mail.build_documents(
             mail.pieces_in_log_form(mail.pieces(spark, root)),
             mail.scans_in_log_form(mail.scans(spark, root)),
@@ -217,11 +219,12 @@ def run_sync_cycles(
         )
         docs = mail.to_stored_form(docs).select(*mail.DOCUMENT_COLS)
         tops = {s.table: read_table(spark, root, s.table).agg(F.max(s.id_col)).first()[0] for s in _SOURCES}
-        store.write_snapshot(docs.where(is_live("statement_gen_date", DEFAULT_TTL_DAYS, begin)), lambda _: {**tops, "polls": []})
+        store.write_snapshot(docs.where(is_live("statement_gen_date", DEFAULT_TTL_DAYS, begin)), lambda _: {**store.notes(), **tops, "polls": []})
     published = [read_table(spark, root, s.log).agg(F.max("published_at")).first()[0] for s in _SOURCES]
     last = max((p for p in published if p is not None), default=None)
     done = len(store.notes().get("history", []))
-    while last is not None and last >= begin + timedelta(days=cycle_days * done):
+    # The first cycle also takes what was published before it.
+    while last is not None and (not done or last >= begin + timedelta(days=cycle_days * done)):
         done += 1
         end = begin + timedelta(days=cycle_days * done)
         poll_sources(spark, root, target, as_of=end, before=end)

@@ -17,7 +17,8 @@ retry after a crash cannot apply a change twice, while a stream with a new
 checkpoint, whose batches count from 0 again, is never taken for a retry.
 
 A snapshot's commit file can carry a job's notes, such as how far it has read its
-sources. They become visible with the documents or not at all.
+sources. They become visible with the documents or not at all, and later snapshots
+carry them on until a job replaces them.
 """
 
 from __future__ import annotations
@@ -126,13 +127,13 @@ class DocumentStore:
         """Replace the whole collection with ``df`` (one row per key).
 
         ``notes`` is given the written rows before they become current and returns
-        what to note in the commit.
+        what to note in the commit; without it, the notes so far stay.
         """
         before = list(self._written)
         folder = self._new_folder(SNAPSHOT)
         df.write.parquet(folder)
         written = self.spark.read.schema(df.schema).parquet(folder)
-        seq = self._publish(SNAPSHOT, folder, notes=notes(written) if notes else None)
+        seq = self._publish(SNAPSHOT, folder, notes=notes(written) if notes else self.notes())
         for old in self._replaced:
             fs.delete(self.spark, old)
         self._replaced, self._written = before, [folder]

@@ -118,3 +118,25 @@ def test_cycles_end_where_one_sync_does_and_resume(spark, small, tmp_dir):
     sources = mail.all_piece_sources(spark, small).select(mail.KEY)
     whole = documents.sync_documents(spark, small, report[-1]["cycle_end"]).join(sources, mail.KEY, "left_semi")
     assert _same(mail.stored_scans_as_text(store.read()).select(*whole.columns), whole)
+
+
+def test_upkeep_keeps_the_marks_and_newer_documents(spark, small, tmp_dir):
+    target = os.path.join(tmp_dir, "target")
+    documents.sync_documents(spark, small, AS_OF, target)
+    store = sync.target_store(spark, target)
+    marks = store.notes()
+    documents.expire_documents(spark, small, AS_OF, target)
+    documents.compact_document_collection(spark, small, AS_OF, target)
+    assert marks.items() <= store.notes().items()
+    # A document that is newer than all batches.
+    newer = store.read().where("name IS NOT NULL").limit(1).withColumn("name", F.lit("newer"))
+    store.upsert(spark.createDataFrame(newer.collect(), newer.schema))
+    documents.compact_document_collection(spark, small, AS_OF, target)
+    documents.sync_documents(spark, small, AS_OF, target)
+    assert store.read().where("name = 'newer'").count() == 1
+    assert marks["polls"] == store.notes()["polls"]
+
+
+def test_the_first_cycle_takes_what_came_before_it(spark, small):
+    cycles = sync.run_sync_cycles(spark, small, start="2027-06-01 00:00:00").collect()
+    assert len(cycles) == 1 and cycles[0]["cycle"] == 1
