@@ -30,19 +30,22 @@ FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - d
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})(?![\w-])")
 # Area code, exchange and line of the North American numbering plan.
 LOCAL_PHONE = r"(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}"
+# The world's calling codes: one or two digits as listed, three otherwise.
+CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 NUMBERS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": r"\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d(?:[ -]?\d){12,18}",
-    "phone": LOCAL_PHONE + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}|\+\d{8,15}",
+    "phone": LOCAL_PHONE + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}"
+    r"|\+\d{1,3}[ .-]?\(?\d{1,5}\)?(?:[ .-]?\d{2,8}){1,5}|\+\d{8,15}",
 }
 
 
 def _any_of(kinds: dict[str, str]) -> re.Pattern:
     return re.compile(
-        r"(?<![\w.,/+-])(?:" + "|".join(f"(?P<{k}>{form})" for k, form in kinds.items()) + r")(?![\w/-]|[.,]\d)"
+        r"(?<![\w.+-])(?:" + "|".join(f"(?P<{k}>{form})" for k, form in kinds.items()) + r")(?!(?!T\d\d:)[\w-]|\.\d)"
     )
 
 
@@ -52,6 +55,7 @@ OTHER = _any_of({k: form for k, form in NUMBERS.items() if k != "card"})
 # A run of digit groups may hold a card number beside others; these are the networks' first digits and lengths.
 RUN = re.compile(r"\d(?:[ -]?\d)*")
 CARD = re.compile(r"4\d{12}(?:\d{3}){0,2}|3\d{13,15}|[25]\d{15}|(?:5[06-8]|6\d)\d{11,17}")
+AREA_AND_EXCHANGE = re.compile(r"[2-9]\d{2}[2-9]")
 GROUP = re.compile(r"[+(]*\w+")
 
 
@@ -193,14 +197,31 @@ class Pseudonyms:
         return _fill(text, body + str(luhn_digit(body)))
 
     def phone(self, text: str) -> str:
-        """The country code stays. Numbers need 9 to 15 digits, and a plus, an area code in brackets or the form 212-555-0143."""
+        """The country code stays, and equal numbers stay equal however they are written.
+
+        Numbers need 9 to 15 digits, and a plus, an area code in brackets or the form 212-555-0143.
+        """
         digits = "".join(filter(str.isdigit, text))
         if not 9 <= len(digits) <= 15 or text[0] not in "+(" and not re.fullmatch(LOCAL_PHONE, text):
             return text
-        code = re.match(r"(?:\+(?=\d{1,3}[ .(-])|(?=1[ .-]))(\d{1,3})|", text)[1] or ""
+        code = CALLING_CODE.match(digits)[0] if text[0] == "+" else "1" if len(digits) == 11 and digits[0] == "1" else ""
         rest = digits[len(code) :]
+        if len(rest) == 10 and code in ("", "1"):
+            return _fill(text, code + self._ten_digits(rest))
         return _fill(text, code + f"{self.permute('phone', int(rest), 10 ** len(rest)):0{len(rest)}d}")
 
+    def _ten_digits(self, number: str) -> str:
+        """Numbers that fit the North American plan become such numbers, and the others become others."""
+        if AREA_AND_EXCHANGE.match(number):
+            area, line = divmod(int(number), 10**7)
+            at = (area - 200) * 800 * 10**4 + line - 200 * 10**4
+            area, line = divmod(self.permute("phone", at, 800 * 800 * 10**4), 800 * 10**4)
+            return f"{area + 200}{line + 200 * 10**4:07d}"
+        while True:
+            number = f"{self.permute('phone', int(number), 10**10):010d}"
+            if not AREA_AND_EXCHANGE.match(number):
+                return number
+
     def replace(self, text: str | None) -> tuple[str | None, list[str]]:
         """The text with pseudonyms, and the kind of each value replaced."""
         found: list[str] = []
@@ -227,7 +248,12 @@ class Pseudonyms:
                 at = run
                 continue
             start, end = m.span()
-            new = counted(m.lastgroup, getattr(self, m.lastgroup), m[0])
+            # Long decimals with a comma aren't card numbers, but the fields of a table may be.
+            decimal = m.lastgroup == "card" and DECIMAL.search(text, max(0, start - 2), start)
+            if decimal and not CARD.fullmatch(re.sub("[ -]", "", m[0])):
+                new = m[0]
+            else:
+                new = counted(m.lastgroup, getattr(self, m.lastgroup), m[0])
             if new == m[0] and m.lastgroup == "card":
                 digits = RUN.match(text, start)
                 if (inside := _card_inside(digits[0])) is None:
@@ -243,6 +269,7 @@ class Pseudonyms:
         return "".join([*out, text[done:]])
 
 
+DECIMAL = re.compile(r"\d,$")
 DIGIT = re.compile(r"\d[\d .()/-]*\d[\d .()/-]*\d")
 
 
@@ -262,8 +289,12 @@ def pseudonymised(text: str | Column, key: str) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret in the session's ``spark.docfold.pseudonymKey``; a public one for trials where it is unset."""
-    return spark.conf.get(KEY_SETTING, None) or "trial"
+    """The secret in the session's ``spark.docfold.pseudonymKey``. Only local sessions may go without, with a public one for trials."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {KEY_SETTING} to a secret: pseudonyms under a public key can be turned back")
+    return "trial"
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:

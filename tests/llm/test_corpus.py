@@ -467,3 +467,26 @@ def test_a_target_just_below_an_epoch_is_that_epoch(spark):
     docs = spark.createDataFrame([(1, "w " * 101, "a"), (2, "w " * 76, "b")], "doc_id long, text string, source string")
     got = {r["source"]: (round(r["target"], 2), r["taken"]) for r in mixing.mix_sources(spark, docs, [5, 2, 1]).collect()}
     assert got["b"] == (75.86, 76)
+
+
+def test_personal_data_beside_commas_and_slashes_and_in_other_spellings():
+    """All values are made up."""
+    make = pii.Pseudonyms("k")
+
+    def replace(text):
+        return make.replace(text)[0]
+
+    new = replace("John,4111111111111111,12/27")
+    assert new.startswith("John,4") and new.endswith(",12/27") and "4111111111111111" not in new
+    for text in ("7,4111111111111111,5", "1980-02-03T00:00", "+49 30 1234567"):
+        assert replace(text) != text
+    one, two = replace("10.0.0.1,10.0.0.2").split(",")
+    assert one != "10.0.0.1" and two != "10.0.0.2"
+    one, two = replace("212-555-0143/212-555-0144").split("/")
+    assert one == replace("212-555-0143") != "212-555-0143" and two == replace("212-555-0144") != "212-555-0144"
+    same = {re.sub(r"\D", "", replace(t))[-10:] for t in ("+15551234567", "+1 555 123 4567", "(555) 123-4567", "+1-555-123-4567")}
+    assert len(same) == 1
+    assert re.sub(r"\D", "", replace("+49 30 1234567")) == re.sub(r"\D", "", replace("+49301234567"))
+    numbers = {replace(f"212-555-{i:04d}") for i in range(500)}
+    assert len(numbers) == 500 and all(re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", n) for n in numbers)
+    assert replace("3,14159265358979 and 1,234,567.89") == "3,14159265358979 and 1,234,567.89"
