@@ -17,6 +17,7 @@ from docfold.operators.ids import assign_ids, bucket_of
 from docfold.operators.quality import (
     check_columns,
     diff_collections,
+    diff_rows,
     find_duplicate_keys,
     find_orphans,
     reconcile_counts,
@@ -43,6 +44,7 @@ __all__ = [
     "collect_children",
     "denormalize",
     "diff_collections",
+    "diff_rows",
     "empty_to_null",
     "expand_steps",
     "expire",

@@ -104,3 +104,27 @@ def diff_collections(
         .where(F.col("change").isNotNull())
         .select(key, "change", F.when(F.col("change") == "changed", F.col("_diffs")).alias("changed_fields"))
     )
+
+
+def diff_rows(expected: DataFrame, actual: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+    """Per key: ``missing`` (expected only), ``extra`` (actual only) or ``changed``, for tables with repeated keys.
+
+    ``changed_fields`` lists the columns, in name order, that don't have one and the
+    same value in all rows of a key on both sides; NULL is a value like any.
+
+    Instead of joining the sides, their rows are folded together: a field agrees if
+    its smallest and largest 64-bit hash are equal. Repeated keys are folded before
+    the only shuffle, and no task holds more than one row of a key.
+    """
+    fields = sorted(compare)
+    hashes = [F.xxhash64(F.col(c).isNull(), F.col(c)).alias(f"_{i}") for i, c in enumerate(fields)]
+    sides = [df.select(*keys, F.lit(n).alias("_side"), *hashes) for n, df in enumerate((expected, actual))]
+    bounds = [f(f"_{i}").alias(f"{name}_{i}") for i in range(len(fields)) for name, f in (("_min", F.min), ("_max", F.max))]
+    folded = sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"), *bounds)
+    diffs = F.array_compact(F.array(*[F.when(F.col(f"_min_{i}") != F.col(f"_max_{i}"), c) for i, c in enumerate(fields)]))
+    change = F.when(F.col("_last") == 0, "missing").when(F.col("_first") == 1, "extra").when(F.size(diffs) > 0, "changed")
+    return (
+        folded.select(*keys, change.alias("change"), diffs.alias("_diffs"))
+        .where(F.col("change").isNotNull())
+        .select(*keys, "change", F.when(F.col("change") == "changed", F.col("_diffs")).alias("changed_fields"))
+    )

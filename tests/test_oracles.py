@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from docfold.plans import documents, logs, pieces, quality, reports, streams
+from docfold.plans import documents, logs, pieces, publish, quality, reconcile, reports, streams
 
 CASES = {
     "denormalize_mailpieces": (documents.denormalize_mailpieces, documents.DENORMALIZE_MAILPIECES_SQL),
@@ -97,6 +97,8 @@ CASES = {
     "document_dates_to_day": (pieces.document_dates_to_day, pieces.DOCUMENT_DATES_TO_DAY_SQL),
     "diff_documents_vs_source": (documents.diff_documents_vs_source, documents.DIFF_DOCUMENTS_VS_SOURCE_SQL),
     "scan_dwell_by_zip": (reports.scan_dwell_by_zip, reports.SCAN_DWELL_BY_ZIP_SQL),
+    "publish_document_changes": (publish.publish_document_changes, publish.PUBLISH_DOCUMENT_CHANGES_SQL),
+    "reconcile_scans": (reconcile.reconcile_scans, reconcile.RECONCILE_SCANS_SQL),
 }
 
 
