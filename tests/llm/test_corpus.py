@@ -285,6 +285,37 @@ def test_conversations_read_back_as_they_were(spark):
         assert all(r["text"].startswith("<|role|>system") for r in own)
 
 
+def test_chat_windows_keep_their_budget_and_questions(spark):
+    rng = random.Random(18)
+    # Made-up turns whose texts are their numbers; sizes are given, some above the budget, and one answer is very long.
+    rows = []
+    for c in range(30):
+        rows.append((c, 0, "system" if c % 3 else "user", "0", rng.randint(1, 20)))
+        for t in range(1, 900 if c == 0 else rng.randint(1, 60)):
+            role = rng.choice(["user", "assistant"]) if c % 2 else ("user", "assistant")[t % 2]
+            rows.append((c, t, role, str(t), 260 if rng.random() < 0.02 else rng.choice([0, 3, 10, 40, 90])))
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, size long")
+    budget, history = 200, 60
+    windows = chat.chat_windows(turns, budget, history, tokens="size")
+    whole = chat.new_turns(F.col("text"), F.lit(0)).alias("all")
+    got = windows.select("conv_id", "window", whole, chat.new_turns(F.col("text"), F.col("new_from")).alias("new")).orderBy("conv_id", "window").collect()
+    table = {(c, t): (role, max(size, 1)) for c, t, role, _, size in rows}
+    seen = []
+    for r in got:
+        c, held, new = r["conv_id"], [int(t["text"]) for t in r["all"]], [int(t["text"]) for t in r["new"]]
+        seen += [(c, t) for t in new]
+        assert held == sorted(set(held)) and held[-len(new) :] == new
+        assert sum(table[c, t][1] for t in held) <= budget or len(new) == 1
+        assert table[c, 0][0] != "system" or held[0] == 0
+        if table[c, new[0]][0] == "assistant":
+            questions = [t for t in range(new[0]) if table[c, t][0] == "user"]
+            assert not questions or questions[-1] in held
+        repeated = [t for t in held if t < new[0] and table[c, t][0] != "system"]
+        assert sum(table[c, t][1] for t in repeated[1:]) <= history
+    assert seen == [(c, t) for c, t, *_ in rows]
+    assert len(got) < 2.2 * sum(max(size, 1) for *_, size in rows) / (budget - history)
+
+
 def test_url_rules_match_a_plain_search(spark):
     rng = random.Random(9)
     hosts = ["com", "a.com", "b.a.com", "xa.com", "org", "", "a..com"]
