@@ -70,16 +70,16 @@ def count_words(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, int] = {}
-        sizes, endings, pairs, texts_ = np.zeros(0, np.int64), [], np.zeros((ENDINGS + 1) ** 2, np.int64), 0
+        sizes, endings, pairs, texts_ = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((ENDINGS + 1) ** 2, np.int64), 0
 
         def counted() -> pd.DataFrame:
             return pd.DataFrame({"word": pd.Series([w.decode() for w in known], dtype=object), "pair": -1, "n": sizes[: len(known)]})
 
         for batch in batches:
             for part in _parts(batch["text"]):
-                for w in set().union(*part) - known.keys():
-                    known[w] = len(known)
-                    endings.append(ending(w))
+                fresh = set().union(*part) - known.keys()
+                known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
+                endings = np.r_[endings, np.fromiter(map(ending, fresh), np.int64, len(fresh))]
                 lengths = np.array([len(ws) for ws in part])
                 ids = np.fromiter(map(known.__getitem__, chain.from_iterable(part)), np.int64, lengths.sum())
                 new = np.bincount(ids, minlength=len(known))
@@ -87,12 +87,12 @@ def count_words(spark: SparkSession, texts: DataFrame) -> DataFrame:
                 sizes, texts_ = new, texts_ + len(part)
                 # A text's last word is followed by its end.
                 seq = np.full(len(ids) + len(part), ENDINGS)
-                seq[np.arange(len(ids)) + np.repeat(np.arange(len(part)), lengths)] = np.array(endings, np.int64)[ids]
+                seq[np.arange(len(ids)) + np.repeat(np.arange(len(part)), lengths)] = endings[ids]
                 inside = seq[:-1] != ENDINGS
                 pairs += np.bincount((seq[:-1] * (ENDINGS + 1) + seq[1:])[inside], minlength=len(pairs))
                 if len(known) > COUNTED_WORDS:
                     yield counted()
-                    known, sizes, endings = {}, np.zeros(0, np.int64), []
+                    known, sizes, endings = {}, np.zeros(0, np.int64), np.zeros(0, np.int64)
         yield counted()
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"word": None, "pair": np.r_[at, -1], "n": np.r_[pairs[at], texts_]})
@@ -179,11 +179,10 @@ class Model:
                 score += self.tables[0].take(f, axis=0)
             inner = self.tables[1].take(rows[-1], axis=0) + self.member_bias.take(k, axis=0)
             score += self.class_bias
-            (log, total), (inner_log, inner_total) = _softmax(score, k), _softmax(inner, m)
+            (log, chances), (inner_log, inner_chances) = _softmax(score, k, train), _softmax(inner, m, train)
             out[part] = log + inner_log
             if train:
-                score /= total
-                inner /= inner_total
+                score, inner = np.ascontiguousarray(chances.T), np.ascontiguousarray(inner_chances.T)
                 each = np.arange(len(k))
                 score[each, k] -= 1
                 inner[each, m] -= 1
@@ -204,7 +203,9 @@ class Model:
         if (several := times > 1).any():
             again = np.repeat(several, times)
             inner = np.flatnonzero(starts[again])
-            total[several] = np.add.reduceat(slope.take(order[again], axis=0), inner, axis=0)
+            # Seen as complex numbers, two columns are added at a time.
+            pairs = slope.take(order[again], axis=0).view(np.complex64)
+            total[several] = np.add.reduceat(pairs, inner, axis=0).view(np.float32)
         weights, slopes, visits = self.tables[table], self.slopes[table], self.visits[table]
         grown = slopes[moved] + np.einsum("ij,ij->i", total, total) / total.shape[1]
         slopes[moved] = grown
@@ -225,13 +226,19 @@ class Encoded:
     others: list[bytes]
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of the chosen columns, and the sums that turn ``scores`` into all probabilities."""
-    scores -= scores.max(axis=1, keepdims=True)
-    log = scores[np.arange(len(chosen)), chosen].astype(float)
-    np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    return log - np.log(total[:, 0]), total
+def _softmax(scores: np.ndarray, chosen: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of the chosen columns and, if ``whole``, all probabilities with a row for each column.
+
+    Numpy is several times faster along long rows than across short ones.
+    """
+    turned = np.ascontiguousarray(scores.T)
+    turned -= turned.max(axis=0)
+    log = turned[chosen, np.arange(len(chosen))].astype(float)
+    np.exp(turned, out=turned)
+    total = turned.sum(axis=0)
+    if whole:
+        turned /= total
+    return log - np.log(total), turned
 
 
 def _features(tokens: Encoded, group: np.ndarray) -> list[np.ndarray]:
