@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -521,3 +522,13 @@ def test_personal_data_beside_commas_and_slashes_and_in_other_spellings():
     numbers = {replace(f"212-555-{i:04d}") for i in range(500)}
     assert len(numbers) == 500 and all(re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", n) for n in numbers)
     assert replace("3,14159265358979 and 1,234,567.89") == "3,14159265358979 and 1,234,567.89"
+
+
+def test_a_cluster_without_a_key_gets_a_secret_of_its_own(spark):
+    def session(master, **conf):
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))
+
+    drawn = pii.pseudonym_key(session("spark://host:7077"))
+    assert len(drawn) == 64 and drawn == pii.pseudonym_key(session("yarn"))
+    assert pii.pseudonym_key(session("yarn", **{pii.KEY_SETTING: "made up"})) == "made up"
+    assert pii.pseudonym_key(spark) == "trial"
