@@ -141,7 +141,7 @@ def find_runs(words: np.ndarray, text: np.ndarray, min_words: int = MIN_WORDS, m
 
 def _runs_of_texts(texts: list[str | None], min_words: int, min_turns: int) -> list[tuple]:
     split = [(t or "").encode().split() for t in texts]
-    sizes = np.array([len(w) for w in split])
+    sizes = np.array([len(w) for w in split], np.int64)
     words = pd.factorize(np.array([w for ws in split for w in ws] or [b""], dtype=object))[0][: sizes.sum()].astype(np.int64)
     runs = find_runs(words, np.repeat(np.arange(len(texts)), sizes), min_words, min_turns)
     first = np.cumsum(sizes) - sizes
@@ -181,7 +181,8 @@ def repeated_runs(text: str | Column, min_words: int = MIN_WORDS, min_turns: int
                 if held > BATCH_WORDS:
                     yield _frame(part)
                     part, held = [], 0
-            yield _frame(part)
+            if part:
+                yield _frame(part)
 
     def _frame(texts: list[str | None]) -> pd.DataFrame:
         return pd.DataFrame(_runs_of_texts(texts, min_words, min_turns), columns=["n_words", "starts", "lengths", "periods", "collapsed"])

@@ -58,3 +58,10 @@ def test_report_and_removal(spark):
     assert [rows[5][c] for c in ("n_runs", "start", "length", "period", "exponent_milli")] == [2, 8, 6, 1, 6000]
     assert rows[2]["n_runs"] == 0 and rows[2]["start"] is None and rows[2]["runs_sha256"] == rows[3]["collapsed_sha256"]
     assert repeats.repetition_report(docs.limit(0)).count() == 0
+
+
+def test_a_batch_may_end_with_the_text_that_fills_a_part(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BATCH_WORDS", 3)
+    docs = spark.createDataFrame([(i, "so " * 8) for i in range(20)], "doc_id long, text string")
+    assert {r["text"] for r in repeats.without_repeats(docs).collect()} == {"so"}
+    assert repeats._runs_of_texts([], 6, 4) == []
