@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from docfold.functions.columns import as_list
 
@@ -77,6 +78,21 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(value: Column, kind: DataType) -> list[Column]:
+    """Inputs of a hash that tell a NULL field from a missing one, and from the same value in the next field."""
+    if isinstance(kind, StructType):
+        return [value.isNull(), *[h for f in kind for h in _hashed(value.getField(f.name), f.dataType)]]
+    return [value.isNull(), value if isinstance(kind, (ArrayType, MapType)) else value.cast(kind)]
+
+
+def _comparable(name: str, kind: DataType) -> Column:
+    """A column as it is compared: an array as its size and a 64-bit hash of its elements in order."""
+    if not isinstance(kind, ArrayType):
+        return F.col(name)
+    elements = F.transform(name, lambda x: F.xxhash64(*_hashed(x, kind.elementType)))
+    return F.when(F.col(name).isNotNull(), F.struct(F.size(name).alias("size"), F.xxhash64(elements).alias("hash"))).alias(name)
+
+
 def diff_collections(
     expected: DataFrame,
     actual: DataFrame,
@@ -86,10 +102,14 @@ def diff_collections(
     """Per key: ``missing`` (expected only), ``extra`` (actual only) or ``changed``.
 
     ``changed_fields`` lists the differing columns in name order, NULL-safe and
-    with array order counting; equal documents are not listed.
+    with array order counting; equal documents are not listed. Arrays are hashed before
+    the join, so that long ones are never moved or sorted.
     """
-    e = expected.select(F.col(key), F.struct(*[F.col(c) for c in compare]).alias("_e"), F.lit(True).alias("_in_e"))
-    a = actual.select(F.col(key), F.struct(*[F.col(c) for c in compare]).alias("_a"), F.lit(True).alias("_in_a"))
+    kinds = {c: expected.schema[c].dataType for c in compare}
+    e, a = (
+        df.select(F.col(key), F.struct(*[_comparable(c, kinds[c]) for c in compare]).alias(doc), F.lit(True).alias(side))
+        for df, doc, side in ((expected, "_e", "_in_e"), (actual, "_a", "_in_a"))
+    )
     joined = e.join(a, key, "full_outer")
     diffs = F.array_compact(
         F.array(*[F.when(~F.col("_e").getField(c).eqNullSafe(F.col("_a").getField(c)), F.lit(c)) for c in sorted(compare)])

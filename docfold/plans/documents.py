@@ -413,8 +413,11 @@ def sync_documents(spark: SparkSession, root: str, as_of=None, target: str | Non
 
 def diff_documents_vs_source(spark: SparkSession, root: str) -> DataFrame:
     """Target documents against documents rebuilt from the landed tables: missing, extra, changed."""
-    expected = mail.to_stored_form(denormalize_mailpieces(spark, root))
-    actual = stored_documents(spark, root)
+    parents = mail.pieces_in_log_form(mail.pieces(spark, root))
+    children = mail.scans_in_log_form(mail.scans(spark, root))
+    # Scans are compared as the sub-documents that the store holds; their text takes several times the memory.
+    expected = mail.to_stored_form(mail.build_documents(parents, children, structured=True))
+    actual = mail.documents_table(spark, root)
     compare = [c for c in mail.DOCUMENT_COLS if c != mail.KEY]
     return diff_collections(expected, actual, mail.KEY, compare)
 

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from docfold.operators.quality import diff_rows
+from docfold.operators.quality import diff_collections, diff_rows
 from docfold.plans import documents, mail, publish
 from docfold.sinks.changelog import append_changes
 
@@ -75,3 +75,15 @@ def test_rows_with_repeated_keys_are_compared_field_by_field(spark):
         ("b", 4, "missing", None),
         ("b", 5, "extra", None),
     ]
+
+
+def test_long_arrays_are_compared_by_content_order_and_nulls(spark):
+    schema = "k int, items array<struct<a: int, b: int>>"
+    one = {1: [(1, None)], 2: [(1, 2), (3, 4)], 3: None, 4: [(5, 6)], 5: [None]}
+    two = {1: [(None, 1)], 2: [(3, 4), (1, 2)], 3: [], 4: [(5, 6)], 5: [(None, None)]}
+    sides = [spark.createDataFrame(list(rows.items()), schema) for rows in (one, two)]
+    found = diff_collections(*sides, "k", ["items"])
+    assert sorted(map(tuple, found.collect())) == [(k, "changed", ["items"]) for k in (1, 2, 3, 5)]
+    # Whole arrays would be moved and sorted with their documents.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan[plan.index("Join") :]
