@@ -22,11 +22,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from docfold.llm.links import connected_components, local_roots, stored
 
 TILE_ROWS = 8192
-STRIP_ROWS = 1024
+STRIP_ROWS = 256
+# Vectors that a task holds at once beside its input, however many tiles they visit or pairs they are in.
+HELD_ROWS = 20_000
 # Above the rounding of float32 arithmetic on unit vectors.
 SLACK = 1e-5
 
@@ -64,8 +67,8 @@ def tile_links(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterato
         i, j = np.nonzero(product >= least[strip, None])
         near = product[i, j] * ls[strip][i] * rs[j] >= threshold - (le[strip][i] + (1 + le[strip][i]) * re[j] + SLACK)
         i, j = i[near] + at, j[near]
-        for part in range(0, len(i), 500_000):
-            a, b = i[part : part + 500_000], j[part : part + 500_000]
+        for part in range(0, len(i), HELD_ROWS):
+            a, b = i[part : part + HELD_ROWS], j[part : part + HELD_ROWS]
             exact = np.einsum("ij,ij->i", left[a], right[b]) >= threshold
             yield a[exact], b[exact]
 
@@ -109,7 +112,9 @@ def cosine_groups(
     once and counted with their copies; repeated rows of one id are one vector. A
     row without an id has no component and isn't counted by others.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("embedding"))
+    # Single precision is kept while vectors are moved; all arithmetic is in double precision.
+    kind = "array<float>" if vectors.schema[embedding].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(embedding).cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     classes = rows.where(usable).groupBy("embedding").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies"))
@@ -177,19 +182,22 @@ def _linked_classes(spark: SparkSession, classes: DataFrame, width: int, thresho
                 tile = start[cell] + (spread % parts[cell].astype(np.uint64)).astype(np.int64)
                 may = apart <= radius[None, :] + reach
                 may[np.arange(len(batch)), cell] = True
-                row, other = np.nonzero(may[:, cell_of])
-                yield pd.DataFrame(
-                    {
-                        "lo": np.minimum(tile[row], other),
-                        "hi": np.maximum(tile[row], other),
-                        "tile": tile[row],
-                        "id": batch["first"].to_numpy()[row],
-                        "copies": batch["copies"].to_numpy()[row],
-                        "embedding": batch["embedding"].to_numpy()[row],
-                    }
-                )
-
-    dealt = classes.mapInPandas(deal, "lo int, hi int, tile int, id long, copies long, embedding array<double>")
+                rows, others = np.nonzero(may[:, cell_of])
+                for at in range(0, len(rows), HELD_ROWS):
+                    row, other = rows[at : at + HELD_ROWS], others[at : at + HELD_ROWS]
+                    yield pd.DataFrame(
+                        {
+                            "lo": np.minimum(tile[row], other),
+                            "hi": np.maximum(tile[row], other),
+                            "tile": tile[row],
+                            "id": batch["first"].to_numpy()[row],
+                            "copies": batch["copies"].to_numpy()[row],
+                            "embedding": batch["embedding"].to_numpy()[row],
+                        }
+                    )
+
+    kind = classes.schema["embedding"].dataType.simpleString()
+    dealt = classes.mapInPandas(deal, f"lo int, hi int, tile int, id long, copies long, embedding {kind}")
     return dealt.groupBy("lo", "hi").applyInPandas(lambda rows: _compare(rows, threshold), "a long, b long, links long")
 
 

@@ -118,6 +118,16 @@ def test_vectors_match_all_pairs_in_double_precision(spark, monkeypatch):
     assert got == want
 
 
+def test_copies_and_visits_are_held_in_small_parts(spark, monkeypatch):
+    same = np.full((200, 4), 0.5)
+    sizes = [len(a) for a, _ in embeddings.tile_links(same, same, 0.95)]
+    assert sum(sizes) == 40_000 and max(sizes) <= embeddings.HELD_ROWS
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 5)
+    monkeypatch.setattr(embeddings, "HELD_ROWS", 7)
+    vectors = spark.createDataFrame([(i, [1.0, i / 1000]) for i in range(40)], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in embeddings.cosine_groups(spark, vectors).collect()} == {(i, 39, 0) for i in range(40)}
+
+
 def test_quantisation_error_is_exact():
     unit = np.random.default_rng(0).normal(size=(50, 64))
     unit /= np.linalg.norm(unit, axis=1)[:, None]
