@@ -22,6 +22,7 @@ from docfold.functions.text import FINAL_DELIVERY_STATUSES, normalize_status
 from docfold.functions.time import hours_between, ntz_literal, shift_time
 from docfold.operators.aggregate import DEFAULT_HOT_KEY_ROWS, find_hot_keys, latest_by_key
 from docfold.plans import mail
+from docfold.session import new_work_dir
 
 # Hours after the statement date whose scans describe a piece.
 DEFAULT_WINDOW_HOURS = 72
@@ -118,6 +119,10 @@ def sla_miss_risk(
     Pieces that lack the statement or SLA date are scored as well, but not learned from.
     """
     features = piece_features(spark, root, window_hours)
+    # Scaling, fitting and scoring each read the features, so they are computed once and kept.
+    folder = new_work_dir(spark, "piece-features")
+    features.write.parquet(folder)
+    features = spark.read.schema(features.schema).parquet(folder)
     model = risk_model().fit(features.where(F.col("finished") & F.col("dated")))
     scored = model.transform(features.where(~F.col("finished")))
     risk = vector_to_array("probability")[1]

@@ -22,3 +22,8 @@ def test_scores_cover_exactly_the_open_pieces(spark, odd):
     scored = risk.sla_miss_risk(spark, odd).collect()
     assert {r["imb"] for r in scored} == open_pieces
     assert all(0.0 <= r["risk"] <= 1.0 for r in scored)
+
+
+def test_features_are_computed_once(spark, sf001):
+    scored = risk.sla_miss_risk(spark, sf001)
+    assert scored.inputFiles() and not any("delivery_scans" in f for f in scored.inputFiles())
