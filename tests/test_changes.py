@@ -48,6 +48,8 @@ def test_a_publication_that_stopped_halfway_is_completed(spark, tmp_dir):
 def test_a_second_publication_holds_only_what_a_new_scan_changed(spark, tmp_dir):
     root = os.path.join(tmp_dir, "tables")
     shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), root)
+    # The copy of a read-only folder is read-only as well.
+    os.chmod(root, 0o755)
     target = os.path.join(tmp_dir, "target")
     assert publish.publish_document_changes(spark, root, target=target).count() > 0
     assert publish.publish_document_changes(spark, root, target=target).count() == 0
