@@ -199,6 +199,13 @@ def test_the_permutation_is_one_to_one(size):
     assert sorted(permute("x", i, size) for i in range(size)) == list(range(size))
 
 
+def test_numbers_in_digits_of_other_scripts_are_validated_by_value():
+    # Made-up numbers in Arabic digits: the first has the area 000, which isn't given out.
+    make = pii.Pseudonyms("k")
+    assert make.replace("\u0660\u0660\u0660-\u0661\u0662-\u0661\u0662\u0663\u0664") == ("\u0660\u0660\u0660-\u0661\u0662-\u0661\u0662\u0663\u0664", [])
+    assert make.replace("\u0661\u0662\u0663-\u0664\u0665-\u0666\u0667\u0668\u0669") == make.replace("123-45-6789")
+
+
 def test_social_security_pseudonyms_are_valid_at_the_edges():
     make = pii.Pseudonyms("k")
     make.permute = lambda kind, value, size: value
