@@ -68,6 +68,12 @@ def test_status_counts_and_hourly_volume_in_small_batches(spark, sf001, tmp_dir)
         assert not missing and not extra, fn.__name__
 
 
+def test_latest_statuses_are_kept_without_a_python_call_per_barcode(spark, sf001, tmp_dir):
+    streams.stream_status_counts(spark, sf001, work=tmp_dir)
+    state = spark.read.format("state-metadata").load(os.path.join(tmp_dir, "_checkpoints", "status"))
+    assert {r["operatorName"] for r in state.collect()} == {"stateStoreSave"}
+
+
 def test_watch_returns_changes_of_one_barcode(spark, sf001):
     got = streams.watch_document_changes(spark, sf001, n=3).collect()
     assert 1 <= len(got) <= 3
