@@ -374,6 +374,20 @@ def test_compact_windows_match_their_definition():
         assert {tuple(map(int, w)) for w in zip(*passages.compact_windows(hashes, owner, 7), strict=True)} == want
 
 
+def test_a_passage_of_lines_that_earlier_texts_hold_singly_is_found(spark):
+    # Made-up words: documents 0 to 59 hold one line each, and each two after them share a passage of two such lines.
+    rng = np.random.default_rng(5)
+
+    def words(n: int) -> list[str]:
+        return [f"w{i}" for i in rng.integers(0, 10**9, n)]
+
+    lines = [words(26) for _ in range(60)]
+    docs = [words(70) + line + words(70) for line in lines]
+    docs += [words(60) + lines[i - i % 2] + lines[i - i % 2 + 1] + words(60) for i in range(60)]
+    found = passages.repeated_passages(spark, frame(spark, [" ".join(d) for d in docs]).coalesce(1)).collect()
+    assert {(r["id"], r["copy_of"]) for r in found} == {(i + 1, i) for i in range(60, 120, 2)}
+
+
 def test_repeated_passages_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(10)
     shared = prose(rng, 70).split()
