@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import shutil
 
@@ -89,3 +91,24 @@ def test_long_arrays_are_compared_by_content_order_and_nulls(spark):
     # Whole arrays would be moved and sorted with their documents.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "xxhash64" in plan[plan.index("Join") :]
+
+
+def test_a_long_history_is_published_in_parts_with_the_same_record(spark, tmp_dir, sf001):
+    root = os.path.join(tmp_dir, "tables")
+    piece = {"address_line_1": '1 "A" St', "state": "NY", "zip_code": "10001", "statement_gen_date": dt.datetime(2026, 9, 1)}
+    pieces = [{**piece, mail.PIECE_ID: i, "imb": imb} for i, imb in enumerate(["long", "short", "unscanned", "long", "no ids"])]
+    scan = {"delivery_status": "A,[]", "scan_datetime": dt.datetime(2026, 9, 2), "scan_zipcode": "10001", "is_returned": 1}
+    ids = {"long": [200_000, 3, 70_000, 3, None, 12], "short": [5], "no parent": [6, 7, 8, 9], "no ids": [None] * 4, None: [1] * 4}
+    scans = [{**scan, mail.SCAN_ID: i, "imb": imb} for imb, of_one in ids.items() for i in of_one]
+    for name, rows in ((mail.PIECES, pieces), (mail.SCANS, scans)):
+        schema = spark.read.parquet(f"{sf001}/{name}.parquet").schema
+        rows = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+
+    (whole,) = documents.document_changelog_records(spark, root)
+    ordinary, long = documents.document_changelog_records(spark, root, hot_key_rows=3)
+    assert {r["imb_key"] for r in long.collect()} == {"long", "no ids"}
+    assert sorted(ordinary.unionByName(long).collect()) == sorted(whole.collect())
+    values = {r["imb_key"]: json.loads(r["value"]) for r in long.collect()}
+    assert [s[mail.SCAN_ID] for s in values["long"]["scans"]] == [3, 12, 70_000, 200_000]
+    assert values["no ids"]["scans"] is None
