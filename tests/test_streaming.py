@@ -109,6 +109,24 @@ def test_continuous_sync_equals_batch_sync_in_small_batches(spark, sf001, tmp_di
     assert not missing and not extra
 
 
+def test_continuous_sync_resumes_without_histories_in_its_state(spark, sf001, tmp_dir):
+    from docfold.plans import documents
+
+    root, work = os.path.join(tmp_dir, "tables"), os.path.join(tmp_dir, "work")
+    os.makedirs(root)
+    for table in (mail.PIECES, mail.SCANS, mail.DOCUMENTS):
+        os.symlink(f"{sf001}/{table}.parquet", os.path.join(root, f"{table}.parquet"))
+    for start, stop in ((0, 2), (2, 4)):
+        for log in (mail.PIECE_LOG, mail.SCAN_LOG):
+            _split_log(f"{sf001}/{log}.parquet", os.path.join(root, f"{log}.parquet"), 4, start, stop)
+        got = streams.stream_sync_documents(spark, root, work=work)
+    missing, extra = oracle.diff(got, oracle.duck(sf001), documents.SYNC_DOCUMENTS_SQL)
+    assert not missing and not extra
+    # A barcode's whole history would be one value there.
+    checkpoints = os.path.join(work, "_checkpoints")
+    assert not any(os.path.exists(os.path.join(checkpoints, c, "state")) for c in os.listdir(checkpoints))
+
+
 def test_state_partitions_fixed_for_a_new_checkpoint(spark, tmp_dir):
     from docfold.streaming import runner
 
